@@ -163,7 +163,7 @@ def first_n_series(report: DataFrame, n: int = 3, keys: Sequence[str] = ("basis"
         .where(F.col("_r") <= n)
         .drop("_r")
     )
-    return report.join(ranks, keys + ["series"], "left_semi")
+    return report.join(ranks, keys + ["series"], "left_semi").select(*report.columns)
 
 
 def largest_shocks(report: DataFrame, k: int = 10, keys: Sequence[str] = ("basis",)) -> DataFrame:
