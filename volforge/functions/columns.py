@@ -19,6 +19,12 @@ _WS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 TRIM_PATTERN = rf"^[{_WS}]+|[{_WS}]+$"
+# The same set as literal characters, for the character-set trim ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 ZERO_WIDTH_SPACE = "\u200b"
 
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
@@ -39,8 +45,12 @@ def _col(c: Column | str) -> Column:
 
 
 def utrim(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space (``trim`` only strips spaces)."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    """Strip leading and trailing Unicode white space (``trim`` only strips spaces).
+
+    ``btrim`` with the white-space character set is a plain code-point scan,
+    several times cheaper per row than a regular-expression replace.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def utrim_or_null(c: Column | str) -> Column:
@@ -80,32 +90,41 @@ def parse_mid(c: Column | str) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
-def _grp(s: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(s, pattern, i).try_cast("int")
-
+def _int_at(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).try_cast("int")
 
-def parse_date(c: Column | str) -> Column:
-    """Parse a date as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy or yyyyMMdd.
 
-    The result is a ``timestamp_ntz``; impossible dates and other text give null.
-    The layouts are matched by anchored patterns and assembled with
-    ``try_make_timestamp_ntz``, so the result never depends on the session
-    time zone or parser policy.
-    """
-    s = utrim(c)
+def parse_trimmed_date(s: Column) -> Column:
+    """``parse_date`` of text that is already trimmed."""
     zero = F.lit(0)
 
     def make(y, m, d, hh=zero, mm=zero, ss=zero):
         return F.try_make_timestamp_ntz(y, m, d, hh, mm, ss.cast("decimal(16,6)"))
 
+    ymd = (_int_at(s, 1, 4), _int_at(s, 6, 2), _int_at(s, 9, 2))
+    us = F.split(s, "/")
     return (
-        F.when(s.rlike(ISO_DATE), make(*(_grp(s, ISO_DATE, i) for i in (1, 2, 3))))
-        .when(s.rlike(ISO_DATETIME), make(*(_grp(s, ISO_DATETIME, i) for i in range(1, 7))))
-        .when(s.rlike(US_DATE), make(_grp(s, US_DATE, 3), _grp(s, US_DATE, 1), _grp(s, US_DATE, 2)))
-        .when(s.rlike(COMPACT_DATE), make(*(_grp(s, COMPACT_DATE, i) for i in (1, 2, 3))))
+        F.when(s.rlike(ISO_DATE), make(*ymd))
+        .when(s.rlike(ISO_DATETIME), make(*ymd, _int_at(s, 12, 2), _int_at(s, 15, 2), _int_at(s, 18, 2)))
+        .when(
+            s.rlike(US_DATE),
+            make(us[2].try_cast("int"), us[0].try_cast("int"), us[1].try_cast("int")),
+        )
+        .when(s.rlike(COMPACT_DATE), make(_int_at(s, 1, 4), _int_at(s, 5, 2), _int_at(s, 7, 2)))
     )
 
 
+def parse_date(c: Column | str) -> Column:
+    """Parse a date as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy or yyyyMMdd.
+
+    The result is a ``timestamp_ntz``; impossible dates and other text give null.
+    Each layout is recognised by an anchored pattern and assembled from its
+    digits with ``try_make_timestamp_ntz``, so the result never depends on the
+    session time zone or parser policy.
+    """
+    return parse_trimmed_date(utrim(c))
+
+
 def ladder_map() -> Column:
     """Literal map from strike label to dollar offset."""
     parts: list[Column] = []
@@ -141,15 +160,18 @@ def date_ordinal(c: Column | str) -> Column:
 
 
 def year_text(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyy")
+    """'yyyy' of a date or timestamp (null stays null)."""
+    return F.lpad(F.year(_col(c)).cast("string"), 4, "0")
 
 
 def month_text(c: Column | str) -> Column:
-    return F.date_format(_col(c), "MM")
+    """'MM' of a date or timestamp."""
+    return F.lpad(F.month(_col(c)).cast("string"), 2, "0")
 
 
 def year_month_text(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyy-MM")
+    """'yyyy-MM' of a date or timestamp."""
+    return F.concat(year_text(c), F.lit("-"), month_text(c))
 
 
 def base_name(path: Column | str) -> Column:

@@ -34,19 +34,22 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     """
     flags = facts.select("file_id", "has_date")
     q = quotes.join(flags, "file_id", "left")
-    curve_date = C.parse_date("curve_date")
-    date = F.when(F.coalesce(F.col("has_date"), F.lit(False)), C.parse_date("date")).otherwise(curve_date)
-    typed = q.select(
+    # Parse Curve_Date once; the date of files without a date column reuses it.
+    parsed = q.select(
         "file_id",
         C.utrim("basis").alias("basis"),
         C.norm_key("type").alias("type"),
         C.norm_key("call_put").alias("call_put"),
         C.parse_mid("mid").alias("mid"),
-        curve_date.alias("curve_date"),
-        date.alias("date"),
+        C.parse_date("curve_date").alias("curve_date"),
+        F.when(F.coalesce(F.col("has_date"), F.lit(False)), C.parse_date("date")).alias("own_date"),
+        F.coalesce(F.col("has_date"), F.lit(False)).alias("has_date"),
         C.utrim_or_null("contract_month").alias("contract_month"),
     )
-    return typed.select(
+    dated = parsed.select(
+        "*", F.when(F.col("has_date"), F.col("own_date")).otherwise(F.col("curve_date")).alias("date")
+    )
+    return dated.select(
         "file_id",
         "basis",
         "type",
