@@ -25,6 +25,7 @@ WHITESPACE_CHARS = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_WS_LIST = list(WHITESPACE_CHARS)
 ZERO_WIDTH_SPACE = "\u200b"
 
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
@@ -47,10 +48,12 @@ def _col(c: Column | str) -> Column:
 def utrim(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (``trim`` only strips spaces).
 
-    ``btrim`` with the white-space character set is a plain code-point scan,
-    several times cheaper per row than a regular-expression replace.
+    Most cells need no trimming, so the first and last characters are checked
+    first and only padded text goes through ``btrim`` with the white-space set.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    c = _col(c)
+    padded = F.left(c, F.lit(1)).isin(*_WS_LIST) | F.right(c, F.lit(1)).isin(*_WS_LIST)
+    return F.when(padded, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def utrim_or_null(c: Column | str) -> Column:
@@ -83,11 +86,19 @@ def is_number(c: Column | str) -> Column:
     return utrim(c).rlike(NUMBER_PATTERN)
 
 
+def parse_number(t: Column) -> Column:
+    """Already-trimmed text as a double when it is a decimal number, else null (may be infinite)."""
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def finite(v: Column) -> Column:
+    """The value when finite, else null."""
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
+
+
 def parse_mid(c: Column | str) -> Column:
     """Quote text as a finite double, else null. Zero and negatives stay."""
-    t = utrim(c)
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return finite(parse_number(utrim(c)))
 
 
 def _int_at(s: Column, pos: int, length: int) -> Column:

@@ -34,20 +34,40 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     """
     flags = facts.select("file_id", "has_date")
     q = quotes.join(flags, "file_id", "left")
-    # Parse Curve_Date once; the date of files without a date column reuses it.
-    parsed = q.select(
+    # Each stage is its own projection, so every trimmed or parsed value is
+    # computed once and later stages refer to it by name.
+    has_date = F.coalesce(F.col("has_date"), F.lit(False))
+    trimmed = q.select(
         "file_id",
         C.utrim("basis").alias("basis"),
-        C.norm_key("type").alias("type"),
-        C.norm_key("call_put").alias("call_put"),
-        C.parse_mid("mid").alias("mid"),
-        C.parse_date("curve_date").alias("curve_date"),
-        F.when(F.coalesce(F.col("has_date"), F.lit(False)), C.parse_date("date")).alias("own_date"),
-        F.coalesce(F.col("has_date"), F.lit(False)).alias("has_date"),
-        C.utrim_or_null("contract_month").alias("contract_month"),
+        C.utrim("type").alias("t_type"),
+        C.utrim("call_put").alias("t_cp"),
+        C.utrim("mid").alias("t_mid"),
+        C.utrim("curve_date").alias("t_cd"),
+        F.when(has_date, C.utrim("date")).alias("t_date"),
+        has_date.alias("has_date"),
+        C.utrim("contract_month").alias("t_cm"),
+    )
+    parsed = trimmed.select(
+        "file_id",
+        "basis",
+        F.upper("t_type").alias("type"),
+        F.upper("t_cp").alias("call_put"),
+        C.parse_number(F.col("t_mid")).alias("number"),
+        C.parse_trimmed_date(F.col("t_cd")).alias("curve_date"),
+        C.parse_trimmed_date(F.col("t_date")).alias("own_date"),
+        "has_date",
+        F.when(F.col("t_cm") != "", F.col("t_cm")).alias("contract_month"),
     )
     dated = parsed.select(
-        "*", F.when(F.col("has_date"), F.col("own_date")).otherwise(F.col("curve_date")).alias("date")
+        "file_id",
+        "basis",
+        "type",
+        "call_put",
+        C.finite(F.col("number")).alias("mid"),
+        "curve_date",
+        F.when(F.col("has_date"), F.col("own_date")).otherwise(F.col("curve_date")).alias("date"),
+        "contract_month",
     )
     return dated.select(
         "file_id",

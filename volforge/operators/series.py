@@ -76,20 +76,41 @@ def ewma_cells(rows: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
 def densify(cells: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
     """Give every series of a key a row on every axis date of that key.
 
-    Adds ``axis_dates``, the number of distinct dates of the key. Each axis
-    date row picks up its key's series list and explodes it, then the cells
-    are left-joined back, so holes carry a null vol.
+    Adds ``axis_dates``, the number of distinct dates of the key; cells with a
+    null key are not a series of anything and drop out. The cell table (one
+    row per key, date and series: bounded by the calendar, not by the number
+    of quotes) is hash-partitioned by key once, and everything after runs in
+    that partitioning in a single pass: one row per key and day holds that
+    day's series -> vol map; a whole-key window adds the key's series list and
+    its number of axis dates; exploding the list and looking each series up in
+    the day's map gives the dense grid, with null vol where a series has no
+    quote that day. The rolling windows downstream are partitioned by key and
+    series, which this partitioning already serves, so the upstream plan runs
+    once and no further shuffle follows.
     """
     keys = list(keys)
-    per_key = cells.groupBy(*keys).agg(
-        F.collect_set("series").alias("series_set"),
-        F.count_distinct("date").alias("axis_dates"),
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    per_day = (
+        cells.where(present)
+        .repartition(*keys)
+        .groupBy(*keys, "date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("series", "vol"))).alias("_vals"))
     )
-    axis = cells.select(*keys, "date").distinct()
-    grid = axis.join(per_key, keys).select(
-        *keys, "date", "axis_dates", F.explode("series_set").alias("series")
+    whole_key = Window.partitionBy(*keys)
+    series_list = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_vals")).over(whole_key)))
+    days = per_day.select(
+        *keys,
+        "date",
+        "_vals",
+        F.count("*").over(whole_key).alias("axis_dates"),
+        series_list.alias("_series"),
+    )
+    grid = days.select(*keys, "date", "axis_dates", "_vals", F.explode("_series").alias("series"))
+    return grid.select(
+        *keys, "date", "axis_dates", "series", F.try_element_at("_vals", F.col("series")).alias("vol")
     )
-    return grid.join(cells, keys + ["date", "series"], "left")
 
 
 def min_periods(window: Column | int, axis_dates: Column | str) -> Column:

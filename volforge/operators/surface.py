@@ -121,6 +121,8 @@ def surface_mesh(cells: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFram
     no all-pairs join is ever formed.
     """
     pk = list(keys) + ["period_kind", "period"]
+    # One exchange of the cells by period, shared by the level lists, the dates and the join.
+    cells = cells.repartition(*pk)
     levels = cells.groupBy(*pk).agg(F.collect_set("moneyness").alias("levels"))
     dates = cells.select(*pk, "date").distinct()
     grid = dates.join(levels, pk).select(*pk, "date", F.explode("levels").alias("moneyness"))

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,16 +33,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, name: str = "scan") -> DataFrame:
     """Spread a scan over all cores when it has fewer input splits than the cluster has cores.
 
     A table stored as one large row group is read by a single task, and all
     per-row cleaning after it would run on one core. In that case only, the
-    rows are dealt round-robin to ``defaultParallelism`` partitions (filters
-    and column pruning still reach the scan below the exchange). A table with
-    many splits, as any large table has, is returned unchanged: no shuffle.
+    rows are dealt round-robin to ``defaultParallelism`` partitions, and the
+    number of rows read is observed as a metric named ``{name}_rows_...``.
+    The observation also keeps later filters on cleaned values above the
+    exchange, so the parsing they need runs on every core rather than in the
+    single scan task; column pruning still reaches the scan. A table with many
+    splits, as any large table has, is returned unchanged: no shuffle, and
+    filters are evaluated inside the (parallel) scan tasks.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    metric = f"{name}_rows_{uuid.uuid4().hex[:8]}"
+    return df.repartition(cores).observe(metric, F.count(F.lit(1)).alias("rows"))
