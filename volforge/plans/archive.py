@@ -167,6 +167,11 @@ def surfaces_for_range(
     return V.surface_cells(rows).select(*V.SURFACE_COLUMNS)
 
 
+def surface_cells_for_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly and yearly cells of every curve, with the number of quotes behind each."""
+    return V.surface_cells(surface_input(spark, tables_dir))
+
+
 def surfaces_all_curves(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Monthly and yearly surfaces of every curve and period in one job."""
     cells = V.surface_cells(surface_input(spark, tables_dir))
