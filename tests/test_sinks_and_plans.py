@@ -109,3 +109,33 @@ def test_aggregating_stream_restarts_to_the_same_result(spark, scratch):
     first = sorted(map(tuple, streams.daily_series_stream(spark, tables, out=out).collect()), key=str)
     again = sorted(map(tuple, streams.daily_series_stream(spark, tables, out=out).collect()), key=str)
     assert first == again and first
+
+
+def test_combining_months_reads_one_year_back_as_text(spark, scratch):
+    from volforge.operators.extract import month_buckets
+
+    tables = data_dir("sf0.01")
+    out = f"{scratch}/extract"
+    df = archive.extract_strikes(spark, tables, out=out)
+    back = K.read_monthly(spark, f"{out}/monthly", year=2024)
+    assert back.count() == df.count()
+    assert {r.month for r in back.select("month").distinct().collect()} == {
+        r.month for r in month_buckets(df).collect()
+    }
+    assert dict(back.dtypes)["month"] == "string"
+
+
+def test_union_by_name_and_contract_labels(spark):
+    import datetime as dt
+
+    from volforge.functions import columns as C
+    from volforge.sources.archive import union_quotes
+
+    a = spark.createDataFrame([("X", "0.5")], "basis string, mid string")
+    b = spark.createDataFrame([("0.7", "Y", "c")], "mid string, basis string, comment string")
+    got = sorted(tuple(r) for r in union_quotes(a, b).collect())
+    assert got == [("X", "0.5", None), ("Y", "0.7", "c")]
+    df = spark.createDataFrame([("Mar-25", dt.datetime(2025, 3, 1)), (None, None)], "t string, d timestamp_ntz")
+    assert [tuple(r) for r in df.select(C.contract_label("t"), C.contract_label("d", is_date=True)).collect()] == [
+        ("Mar-25", "2025-03"), ("Unknown", "Unknown")
+    ]

@@ -227,3 +227,10 @@ def surface_name(curve: Column | str, period_kind: Column | str, period: Column
 def series_report_name(label: Column | str, curve: Column | str) -> Column:
     """Export name of a series report: '{label}_{curve}_combined_time_series'."""
     return F.concat(_col(label), F.lit("_"), _col(curve), F.lit("_combined_time_series"))
+
+
+def contract_label(c: Column | str, is_date: bool = False) -> Column:
+    """Label of a contract-month value: 'yyyy-MM' for a date, the text itself otherwise, 'Unknown' for null."""
+    c = _col(c)
+    text = year_month_text(c) if is_date else c
+    return F.coalesce(text, F.lit("Unknown"))

@@ -207,3 +207,8 @@ def extract_file_counts(facts: DataFrame, extract: DataFrame, condition: str = "
         F.count_if(~F.col("used")).alias("files_found"),
         F.count_distinct(F.when(F.col("used"), F.col("file_id"))).alias("files_used"),
     )
+
+
+def month_buckets(extract: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The (keys,) year and month buckets an extract fills, with their row counts."""
+    return extract.groupBy(*keys, "year", "month").agg(F.count("*").alias("rows"))

@@ -216,3 +216,8 @@ def report_wide(sheets: DataFrame, series_values: Sequence[str], keys: Sequence[
     """Wide layout of the sheets: one row per key, sheet and date, one column per series."""
     keys = list(keys)
     return sheets.groupBy(*keys, "sheet", "date").pivot("series", list(series_values)).agg(F.first("value"))
+
+
+def sort_by_date(df: DataFrame) -> DataFrame:
+    """Order rows by date ascending, nulls last (for output only)."""
+    return df.orderBy(F.asc_nulls_last("date"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
+from volforge.operators.merge import merge_by_file, merge_into_table
 from volforge.plans.archive import DEFAULT_CURVE
 from volforge.sources import landing as L
 from volforge.sources.archive import read_quotes
@@ -94,7 +95,11 @@ def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
     manifest = L.file_status(L.landing_sources(landing))
     manifest.write.mode("append").parquet(f"{out}/manifest")
     skipped = manifest.where(F.col("status") != "ok")
-    quarantine = landing.select("file_id", "path", "content").join(skipped, "file_id")
+    # One row per skipped source with its reason; plain files keep their bytes.
+    quarantine = skipped.join(landing.select("file_id", "path", "content"), "file_id").select(
+        "file_id", "member", "path", "status", "missing",
+        F.when(F.col("member").isNull(), F.col("content")).alias("content"),
+    )
     quarantine.write.mode("append").parquet(f"{out}/quarantine")
     rows = L.ingest_rows(L.landing_rows(landing))
     try:
@@ -162,8 +167,6 @@ def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str |
     is kept at ``out`` partitioned by a file-id bucket; only the buckets the drop
     touches are rewritten, so a rerun changes nothing.
     """
-    from volforge.operators.merge import merge_by_file, merge_into_table
-
     source = L.ingest_rows(L.landing_rows(L.read_landing(spark, tables_dir)))
     target = read_quotes(spark, tables_dir).select(
         "file_id", F.lit(None).cast("string").alias("member"), *L.INGEST_COLUMNS[2:]

@@ -54,6 +54,23 @@ def write_yearly_combined(df: DataFrame, root: str, keys: Sequence[str] = ()) ->
     return write_partitioned(df, root, [*keys, "year"])
 
 
+def read_monthly(spark: SparkSession, root: str, year=None) -> DataFrame:
+    """Reload monthly extract partitions in one read, optionally of one year.
+
+    Partition discovery reads 'year=2024/month=03' back as numbers; they are
+    turned back into text ('2024', '03'). The year test references partition
+    columns only, so it prunes the other years' folders.
+    """
+    df = spark.read.option("basePath", root).parquet(root)
+    df = df.withColumns(
+        {
+            "year": F.lpad(F.col("year").cast("string"), 4, "0"),
+            "month": F.lpad(F.col("month").cast("string"), 2, "0"),
+        }
+    )
+    return df if year is None else df.where(F.col("year") == f"{int(year):04d}")
+
+
 def write_surface_tables(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
     """One wide table per curve and period: a row per date, a column per ladder level."""
     wide = surface_wide(cells, keys)

@@ -99,3 +99,11 @@ def year_dated_files(facts: DataFrame, years) -> DataFrame:
         F.concat(F.substring("m.hit", 1, 4), F.lit("-"), F.substring("m.hit", 5, 2)).alias("year_month"),
         F.col("m.file_date").alias("file_date"),
     )
+
+
+def union_quotes(*frames: DataFrame) -> DataFrame:
+    """UNION ALL by column name; a column missing from one input is null for its rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
