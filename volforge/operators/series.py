@@ -154,6 +154,35 @@ def add_rolling(grid: DataFrame, keys: Sequence[str] = ("basis",), window: int |
     )
 
 
+def rolling_sweep(grid: DataFrame, windows: Sequence[int], keys: Sequence[str] = ("basis",)) -> DataFrame:
+    """Rolling mean and daily change for several windows in one pass over one grid.
+
+    All windows share the partitioning and order (key, series, date), so Spark
+    evaluates them in a single window operator; each grid row then unfolds
+    into one row per window, labelled ``window``.
+    """
+    keys = list(keys)
+    order = Window.partitionBy(*keys, "series").orderBy("date")
+    df = grid
+    for w in windows:
+        frame = order.rowsBetween(1 - int(w), 0)
+        mean = F.when(F.count("vol").over(frame) >= min_periods(int(w), "axis_dates"), F.avg("vol").over(frame))
+        df = df.withColumn(f"_rm{w}", mean)
+    for w in windows:
+        df = df.withColumn(f"_dc{w}", F.col(f"_rm{w}") - F.lag(f"_rm{w}").over(order))
+    per_window = F.array(
+        *[
+            F.struct(
+                F.col(f"_rm{w}").alias("rolling_mean"),
+                F.col(f"_dc{w}").alias("daily_change"),
+                F.lit(int(w)).alias("window"),
+            )
+            for w in windows
+        ]
+    )
+    return df.select(*keys, "date", "series", "vol", F.inline(per_window))
+
+
 def series_report(cells: DataFrame, keys: Sequence[str] = ("basis",), window: int | str = 21) -> DataFrame:
     """Densify the cells and add rolling mean and daily change."""
     keys = list(keys)

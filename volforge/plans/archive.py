@@ -345,21 +345,12 @@ def rolling_window_sweep(
 ) -> DataFrame:
     """Contract series of every curve smoothed with each compared window, labelled by window.
 
-    The cells and grid are computed once; each window adds only its own
-    window pass over the (small) grid.
+    The cells and grid are computed once, and all windows are evaluated in a
+    single window pass over the (small) grid.
     """
     rows = _strike_rows(spark, tables_dir, None, year).withColumn("basis", F.upper("basis"))
     grid = S.densify(S.contract_cells(rows))
-    parts = [
-        S.add_rolling(grid, ["basis"], w)
-        .select(*S.SERIES_COLUMNS)
-        .withColumn("window", F.lit(int(w)))
-        for w in windows
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return S.rolling_sweep(grid, windows).select(*S.SERIES_COLUMNS, "window")
 
 
 def series_range(spark: SparkSession, tables_dir: str) -> DataFrame:
