@@ -25,7 +25,6 @@ WHITESPACE_CHARS = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_WS_LIST = list(WHITESPACE_CHARS)
 ZERO_WIDTH_SPACE = "\u200b"
 
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
@@ -52,8 +51,9 @@ def utrim(c: Column | str) -> Column:
     first and only padded text goes through ``btrim`` with the white-space set.
     """
     c = _col(c)
-    padded = F.left(c, F.lit(1)).isin(*_WS_LIST) | F.right(c, F.lit(1)).isin(*_WS_LIST)
-    return F.when(padded, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
+    ws = F.lit(WHITESPACE_CHARS)
+    padded = (F.instr(ws, F.left(c, F.lit(1))) > 0) | (F.instr(ws, F.right(c, F.lit(1))) > 0)
+    return F.when(padded, F.btrim(c, ws)).otherwise(c)
 
 
 def utrim_or_null(c: Column | str) -> Column:
@@ -137,11 +137,9 @@ def parse_date(c: Column | str) -> Column:
 
 
 def ladder_map() -> Column:
-    """Literal map from strike label to dollar offset."""
-    parts: list[Column] = []
-    for label, offset in STRIKE_LADDER:
-        parts += [F.lit(label), F.lit(offset)]
-    return F.create_map(*parts)
+    """Literal map from strike label to dollar offset, built as one expression."""
+    pairs = ", ".join(f"'{label}', CAST({offset!r} AS DOUBLE)" for label, offset in STRIKE_LADDER)
+    return F.expr(f"map({pairs})")
 
 
 def strike_to_moneyness(c: Column | str) -> Column:

@@ -83,21 +83,37 @@ def file_facts(files: DataFrame) -> DataFrame:
 def year_dated_files(facts: DataFrame, years) -> DataFrame:
     """Files dated by the first '{year}MMDD' in their name, one row per (file, year).
 
-    A name matching several years yields one row per year. ``file_date`` is null
-    when the match is no real date; ``year_month`` is 'yyyy-MM' from the match's
-    digits even then.
+    Every 8-digit window of the name is listed with its position (overlapping
+    windows included, via a look-ahead), windows of the asked years are kept,
+    and the leftmost one per file and year wins; a name matching several years
+    yields one row per year. ``file_date`` is null when that window is no real
+    date; ``year_month`` is 'yyyy-MM' from its digits even then. This works on
+    the file listing only, with one pattern whatever the number of years.
     """
-    years = [int(y) for y in years]
-    hits = []
-    for y in years:
-        hit, day = C.year_date_in_name("name", y)
-        hits.append(F.struct(F.lit(f"{y:04d}").alias("year"), hit.alias("hit"), day.alias("file_date")))
-    exploded = facts.select("*", F.explode(F.array(*hits)).alias("m"))
-    return exploded.where(F.col("m.hit").isNotNull()).select(
-        *facts.columns,
-        F.col("m.year").alias("year"),
-        F.concat(F.substring("m.hit", 1, 4), F.lit("-"), F.substring("m.hit", 5, 2)).alias("year_month"),
-        F.col("m.file_date").alias("file_date"),
+    years = [f"{int(y):04d}" for y in years]
+    windows = F.regexp_extract_all(F.col("name"), F.lit(r"(?=([0-9]{8}))"), 1)
+    hits = (
+        facts.select("file_id", "path", "has_contract_month", F.posexplode(windows).alias("pos", "hit"))
+        .withColumn("year", F.substring("hit", 1, 4))
+        .where(F.col("year").isin(years))
+        .groupBy("file_id", "path", "has_contract_month", "year")
+        .agg(F.min_by("hit", "pos").alias("hit"))
+    )
+    day = F.try_make_timestamp_ntz(
+        F.substring("hit", 1, 4).try_cast("int"),
+        F.substring("hit", 5, 2).try_cast("int"),
+        F.substring("hit", 7, 2).try_cast("int"),
+        F.lit(0),
+        F.lit(0),
+        F.lit(0).cast("decimal(16,6)"),
+    )
+    return hits.select(
+        "file_id",
+        "path",
+        "has_contract_month",
+        "year",
+        F.concat(F.substring("hit", 1, 4), F.lit("-"), F.substring("hit", 5, 2)).alias("year_month"),
+        day.alias("file_date"),
     )
 
 
