@@ -59,7 +59,7 @@ def shocks_and_trends(
     """Flag shocks and label trends in each curve's daily changes.
 
     * ``rolling_mean``: mean vol of the last ``window`` days; ``daily_change``
-      its first difference (the app's shock measure).
+      its first difference (the daily shock of the series report).
     * ``zscore``: daily change against the mean and standard deviation of the
       previous ``z_window`` daily changes; ``is_shock`` when ``|z| >= z_threshold``.
     * ``trend``: 'up', 'down' or 'flat' by the sign of the rolling mean's change

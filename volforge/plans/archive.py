@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
-from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW, LADDER_LABELS
+from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW
 from volforge.operators import extract as X
 from volforge.operators import series as S
 from volforge.operators import surface as V
@@ -23,8 +23,8 @@ from volforge.session import work_dir
 from volforge.sinks import tables as K
 from volforge.sources.archive import file_facts, read_files, read_quotes, read_table
 
-# Default curve and year of the single-curve jobs (the app analyses one curve
-# and one year per run); every job accepts others.
+# Default curve and year of the single-curve jobs (an analysis run covers one
+# curve and one year); every job accepts others.
 DEFAULT_CURVE = "CENTRAL HUB"
 DEFAULT_YEAR = "2024"
 
@@ -415,7 +415,7 @@ def flag_surface_available(spark: SparkSession, tables_dir: str, curve: str = DE
     )
 
 
-# ---------------------------------------------------------------- the app's run
+# ---------------------------------------------------------------- the full analysis run
 
 
 def full_analysis_run(

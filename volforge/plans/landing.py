@@ -20,7 +20,7 @@ from volforge.sources.archive import read_quotes
 
 
 def list_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV files of a drop as the app lists them, flagging lower-case '.csv' names."""
+    """CSV files of a drop (any-case '.csv', not hidden), flagging names ending in lower-case '.csv'."""
     return L.list_csv_files(L.read_landing(spark, tables_dir))
 
 
