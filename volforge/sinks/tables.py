@@ -25,11 +25,26 @@ def write_partitioned(
     partition_by: Sequence[str],
     fmt: str = "parquet",
     compression: str | None = None,
+    bounded: bool = False,
 ) -> str:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present."""
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present.
+
+    Raw rows are clustered with a ``rebalance`` hint, so adaptive execution can
+    split a hot partition value over several tasks. ``bounded`` tables (one
+    partition value holds at most a calendar's worth of aggregated rows, as
+    surface cells do) are hash-partitioned over all cores instead: writing
+    thousands of small folders is then spread over every core rather than
+    coalesced into one task.
+    """
     cols = list(partition_by)
+    if not cols:
+        clustered = df
+    elif bounded:
+        clustered = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+    else:
+        clustered = df.hint("rebalance", *cols)
     writer = (
-        (df.hint("rebalance", *cols) if cols else df)
+        clustered
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
@@ -74,17 +89,17 @@ def read_monthly(spark: SparkSession, root: str, year=None) -> DataFrame:
 def write_surface_tables(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
     """One wide table per curve and period: a row per date, a column per ladder level."""
     wide = surface_wide(cells, keys)
-    return write_partitioned(wide.sortWithinPartitions("date"), root, [*keys, "period_kind", "period"])
+    return write_partitioned(wide, root, [*keys, "period_kind", "period"], bounded=True)
 
 
 def write_surface_cells(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
     """Long surface cells partitioned by curve, period kind and period."""
-    return write_partitioned(cells, root, [*keys, "period_kind", "period"])
+    return write_partitioned(cells, root, [*keys, "period_kind", "period"], bounded=True)
 
 
 def write_series_report(report: DataFrame, root: str, window: int = 21, keys: Sequence[str] = ("basis",)) -> str:
     """The report's three sheets as one long table partitioned by curve and sheet."""
-    return write_partitioned(report_sheets(report, window, keys), root, [*keys, "sheet"])
+    return write_partitioned(report_sheets(report, window, keys), root, [*keys, "sheet"], bounded=True)
 
 
 SURFACE_CELL_SCHEMA = T.StructType(
