@@ -7,11 +7,18 @@ curve, however many quotes stand behind it.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 
+# The per-curve pandas function is shipped to executors by value, so they need
+# only PySpark and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EWMA_SCHEMA = "basis string, date timestamp_ntz, vol double, quotes long, ewma double"
 
 
