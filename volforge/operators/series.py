@@ -217,12 +217,22 @@ def first_n_series(report: DataFrame, n: int = 3, keys: Sequence[str] = ("basis"
 
 
 def largest_shocks(report: DataFrame, k: int = 10, keys: Sequence[str] = ("basis",)) -> DataFrame:
-    """Top ``k`` rows per key by absolute daily change; ties by date, then series."""
+    """Top ``k`` rows per key by absolute daily change; ties by date, then series.
+
+    Two steps: the top ``k`` of each (key, series) first, then the top ``k`` of
+    those per key, so the final ranking window holds at most ``k`` rows per
+    series of a key, however long the series are.
+    """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(F.abs("daily_change").desc(), "date", "series")
+    ranking = [F.abs("daily_change").desc(), "date", "series"]
+    shocks = report.where(F.col("daily_change").isNotNull())
+    per_series = (
+        shocks.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "series").orderBy(*ranking)))
+        .where(F.col("_r") <= k)
+        .drop("_r")
+    )
     return (
-        report.where(F.col("daily_change").isNotNull())
-        .withColumn("rank", F.row_number().over(w))
+        per_series.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking)))
         .where(F.col("rank") <= k)
         .select(*keys, "rank", "date", "series", "daily_change", "rolling_mean")
     )
