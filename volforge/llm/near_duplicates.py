@@ -2,11 +2,13 @@
 
 Every text becomes the set of its five-word shingles. MinHash values cut into bands propose candidate pairs; an odd
 sketch, the parity bitmap of the same MinHash values, estimates each candidate's similarity from the number of
-differing bits; what may reach the threshold is confirmed on the full sets. Connected documents form a group.
+differing bits; what may reach the threshold is confirmed on the full sets. Connected documents form a group. A second
+sketch, of the whole set, is sharper for all but very long texts; where it is full it decides nothing.
 
 Large groups never become all their pairs. First every document is compared with one partner only, the smallest
-document it shares most bands with. Buckets whose documents are then all connected are finished. In the others, only
-documents of different groups are compared, and one sure partner in a group stands for the whole group.
+document it shares most bands with. Buckets whose documents are then all connected are finished. In the others each
+document is compared with the likeliest partner outside its group, which joins most groups that belong together. Last,
+all that still lie in different groups are compared, and one sure partner in a group stands for the whole group.
 """
 
 from __future__ import annotations
@@ -71,6 +73,21 @@ def estimated_similarity(differing_bits: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS / (4 * len(FACTORS)) * np.log1p(-share)
 
 
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The odd sketch of a whole set."""
+    return np.packbits((np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def set_similarity(differing_bits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard similarity, and four standard errors of it, from two whole-set sketches and the sum of the sets' sizes."""
+    left = 1 - np.minimum(2 * differing_bits / SKETCH_BITS, 0.98)
+    apart = -SKETCH_BITS / 2 * np.log(left)
+    spread = np.sqrt(np.maximum(SKETCH_BITS / 4 * (1 - left**2) - apart * left**2, 1)) / left
+    similarity = (sizes - apart) / (sizes + apart)
+    error = 4 * spread * 2 * sizes / (sizes + apart) ** 2
+    return similarity, np.where(left > 0.05, error, 1.0)
+
+
 def signatures(texts: pa.Array) -> pa.Array:
     sets = [shingle_set(raw) for raw in buffers(texts)]
     filled = [i for i, x in enumerate(sets) if len(x)]
@@ -82,7 +99,7 @@ def signatures(texts: pa.Array) -> pa.Array:
         keys = np.stack([signed(mixed(ngram_hashes(row.astype(np.uint64), BAND_VALUES)[::BAND_VALUES] + places)) for row in least])
         drawn = sketched(least).view(np.int64)
         for k, i in enumerate(filled):
-            bands[i], sketches[i] = keys[k], drawn[k]
+            bands[i], sketches[i] = keys[k], np.concatenate([drawn[k], signed(set_sketch(sets[i]))])
     total = lambda xs: signed(np.array([x.sum(dtype=np.uint64) for x in xs], np.uint64))
     return pa.StructArray.from_arrays(
         [
@@ -124,10 +141,11 @@ def rows_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pairs_between_groups(batches: Iterator[pa.RecordBatch], likeliest_only: bool) -> Iterator[pa.RecordBatch]:
     """Pairs ``a``, ``b`` of different groups in each bucket whose estimated similarity may reach the threshold.
 
-    A partner that is surely similar stands for its whole group; unsure partners are all returned.
+    Either the likeliest partner of each document, or all partners; but one that is surely similar stands for its
+    whole group.
     """
     low, sure = SIMILARITY_PERCENT / 100 - ESTIMATE_ERROR, SIMILARITY_PERCENT / 100 + ESTIMATE_ERROR
     found: list[np.ndarray] = []
@@ -140,21 +158,31 @@ def pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
     for table in rows_by_key(batches):
         ids, groups, sides = (table.column(x).to_numpy() for x in ("id", "component", "side"))
-        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        sketches, bands = (table.column(x).combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for x in ("sketch", "bands"))
+        sizes, band = table.column("n_shingles").to_numpy(), table.column("band")[0].as_py()
         for i in np.flatnonzero(sides <= 0):
-            others = np.arange(i + 1, len(ids)) if sides[i] == 0 else np.flatnonzero(sides == 1)
+            if sides[i] < 0:
+                others = np.flatnonzero(sides == 1)
+            else:
+                others = np.arange(0 if likeliest_only else i + 1, len(ids))
             others = others[groups[others] != groups[i]]
             if not len(others):
                 continue
-            alike = estimated_similarity(np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1))
-            others, alike = others[alike >= low], alike[alike >= low]
-            if len(others) > 1:
-                order = np.argsort(-alike)
-                others, alike = others[order], alike[order]
+            bits = np.bitwise_count((sketches[others] ^ sketches[i]).view(np.uint64)).reshape(len(others), 2, -1).sum(axis=2)
+            alike, (whole, error) = estimated_similarity(bits[:, 0]), set_similarity(bits[:, 1], sizes[others] + sizes[i])
+            possible = (alike >= low) & (whole + error >= SIMILARITY_PERCENT / 100)
+            certain = (alike >= sure) | (whole - error >= SIMILARITY_PERCENT / 100)
+            others, certain, alike = others[possible], certain[possible], np.where(error < ESTIMATE_ERROR, whole, alike)[possible]
+            if likeliest_only:
+                others = others[alike == alike.max(initial=0)][:1]
+            elif len(others):
+                # A pair is returned from the first band that it shares.
+                shared = np.where(bands[others] == bands[i], bands[i], np.iinfo(np.int64).max).min(axis=1)
+                order = np.lexsort((others, ~certain))
                 first = np.zeros(len(others), bool)
-                first[np.unique(groups[others], return_index=True)[1]] = True
-                settled = np.isin(groups[others], groups[others[alike >= sure]])
-                others = others[first | ~settled]
+                first[order[np.unique(groups[others][order], return_index=True)[1]]] = True
+                settled = np.isin(groups[others], groups[others[certain]])
+                others = others[np.where(settled, first, shared == band)]
             if len(others):
                 found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
                 waiting += len(others)
@@ -166,10 +194,10 @@ def pairs_between_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def alike_by_sketch(left: Column, right: Column) -> Column:
-    """Whether two sketches differ in few enough bits for the threshold, less the error of the estimate."""
+    """Whether two MinHash sketches differ in few enough bits for the threshold, less the error of the estimate."""
     low = SIMILARITY_PERCENT / 100 - ESTIMATE_ERROR
     most = int(SKETCH_BITS / 2 * (1 - np.exp(-4 * len(FACTORS) * (1 - low) / SKETCH_BITS)))
-    differing = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    differing = F.aggregate(F.zip_with(F.slice(left, 1, SKETCH_BITS // 64), F.slice(right, 1, SKETCH_BITS // 64), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     return differing <= most
 
 
@@ -181,6 +209,38 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.arrow_udf(similar, "boolean")("a_text", "far.text")).select("a", "b")
 
 
+def partners(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, likeliest_only: bool) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` to confirm between documents that share a bucket but no group yet.
+
+    Buckets of more than ``PIECE`` documents are cut into pieces, and every two pieces meet in one task.
+    """
+    grouped = stored(buckets.join(groups, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
+    unfinished = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pieces = F.ceil(F.col("n") / PIECE).cast("int")
+    piece = F.pmod(F.xxhash64("id"), pieces).cast("int")
+    meetings = F.transform(
+        F.sequence(F.lit(0), pieces - 1),
+        lambda other: F.struct(
+            F.least(piece, other).alias("first"), F.greatest(piece, other).alias("second"),
+            F.when(piece == other, 0).when(piece < other, -1).otherwise(1).alias("side"),
+        ),
+    )
+    compared = (
+        grouped.join(unfinished.select("bucket"), "bucket", "left_semi")
+        .select("id", "component", "bucket", F.explode(meetings).alias("m"))
+        .select("id", "component", "m.side", F.col("bucket").alias("band"), F.xxhash64("bucket", "m.first", "m.second").alias("bucket"))
+        .join(sketches, "id")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+    )
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pairs_between_groups(batches, likeliest_only)
+
+    pairs = compared.mapInArrow(found, "a bigint, b bigint")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -194,46 +254,29 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     classes = stored(
         signed_docs.where("n_shingles > 0 and id is not null")
         .groupBy("set_low", "set_high")
-        .agg(F.min("id").alias("id"), F.first(F.struct("bands", "sketch")).alias("s"))
+        .agg(F.min("id").alias("id"), F.first(F.struct("n_shingles", "bands", "sketch")).alias("s"))
         .select("set_low", "set_high", "id", "s.*"),
         "classes",
     )
     entries = classes.select("id", F.explode("bands").alias("bucket"))
     least = entries.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
     shared = stored(entries.join(least, "bucket"), "buckets")
-    sketches = classes.select("id", "sketch")
+    sketches = classes.select("id", "n_shingles", "bands", "sketch")
 
     one_each = (
         shared.where("id != least").groupBy("id", "least").agg(F.count("*").alias("n"))
         .groupBy("id").agg(F.max(F.struct("n", -F.col("least"))).alias("best"))
         .select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b"))
     )
-    one_each = one_each.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
+    one_each = one_each.join(classes.select(F.col("id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
+    one_each = one_each.join(classes.select(F.col("id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
     links = stored(confirmed(one_each.where(alike_by_sketch(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b"), texts), "links")
     groups = stored(smallest_reachable(links), "groups")
 
-    grouped = stored(shared.join(groups, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
-    open_buckets = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    pieces = F.ceil(F.col("n") / PIECE).cast("int")
-    piece = F.pmod(F.xxhash64("id"), pieces).cast("int")
-    meetings = F.transform(
-        F.sequence(F.lit(0), pieces - 1),
-        lambda other: F.struct(
-            F.least(piece, other).alias("first"), F.greatest(piece, other).alias("second"),
-            F.when(piece == other, 0).when(piece < other, -1).otherwise(1).alias("side"),
-        ),
-    )
-    compared = (
-        grouped.join(open_buckets.select("bucket"), "bucket", "left_semi")
-        .select("id", "component", "bucket", F.explode(meetings).alias("m"))
-        .select("id", "component", "m.side", F.xxhash64("bucket", "m.first", "m.second").alias("bucket"))
-        .join(sketches, "id")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-    )
-    between = compared.mapInArrow(pairs_between_groups, "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(confirmed(between, texts), "links")
-    groups = stored(smallest_reachable(links.unionByName(more)), "groups")
+    for likeliest_only in (True, False):
+        between = partners(shared, groups, sketches, likeliest_only)
+        links = links.unionByName(stored(confirmed(between, texts), "links"))
+        groups = stored(smallest_reachable(links), "groups")
 
     members = classes.join(groups, "id", "left").select("set_low", "set_high", F.coalesce("component", "id").alias("component_id"))
     return (
