@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volforge.session import read_if_written
+
 BUCKETS = 64
 
 
@@ -28,14 +30,6 @@ def merge_by_file(target: DataFrame, source: DataFrame) -> DataFrame:
     return target.join(ids, "file_id", "left_anti").unionByName(source)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # no table written yet
-        return False
-
-
 def merge_into_table(
     spark: SparkSession, root: str, source: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
@@ -43,7 +37,7 @@ def merge_into_table(
 
     When no table exists yet, it is created from ``initial`` first.
     """
-    if not _table_exists(spark, root):
+    if read_if_written(spark, root) is None:
         if initial is None:
             raise ValueError(f"no table at {root} and no initial rows given")
         initial.withColumn("bucket", bucket_of("file_id")).write.mode("overwrite").partitionBy(

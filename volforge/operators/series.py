@@ -123,17 +123,21 @@ def add_rolling(grid: DataFrame, keys: Sequence[str] = ("basis",), window: int |
     """Add ``rolling_mean`` and ``daily_change`` over the densified grid.
 
     ``window`` is a row count, or the name of a column holding a per-key window
-    (at most ``MAX_WINDOW`` rows) when keys carry different windows.
+    when keys carry different windows. A window in a column must lie between
+    1 and ``MAX_WINDOW`` rows, else the job fails with a message.
     """
     keys = list(keys)
     order = Window.partitionBy(*keys, "series").orderBy("date")
     if isinstance(window, str):
+        rows = F.col(window)
+        message = F.concat(F.lit(f"rolling window outside 1 to {MAX_WINDOW} rows: "), rows.cast("string"))
+        rows = F.when(rows.between(1, MAX_WINDOW), rows).otherwise(F.raise_error(message).cast("int"))
         frame = order.rowsBetween(1 - MAX_WINDOW, 0)
         rn = F.row_number().over(order)
         recent = F.collect_list(F.struct(rn.alias("rn"), F.col("vol").alias("v"))).over(frame)
-        df = grid.select("*", rn.alias("_rn"), recent.alias("_recent"))
+        df = grid.select("*", rn.alias("_rn"), rows.alias("_rows"), recent.alias("_recent"))
         inside = F.filter(
-            "_recent", lambda x: (x["rn"] > F.col("_rn") - F.col(window)) & x["v"].isNotNull()
+            "_recent", lambda x: (x["rn"] > F.col("_rn") - F.col("_rows")) & x["v"].isNotNull()
         )
         df = df.select(
             "*",
@@ -141,9 +145,9 @@ def add_rolling(grid: DataFrame, keys: Sequence[str] = ("basis",), window: int |
             F.aggregate(inside, F.lit(0.0), lambda acc, x: acc + x["v"]).alias("_sum"),
         )
         mean = F.when(
-            F.col("_cnt") >= min_periods(F.col(window), "axis_dates"), F.col("_sum") / F.col("_cnt")
+            F.col("_cnt") >= min_periods(F.col("_rows"), "axis_dates"), F.col("_sum") / F.col("_cnt")
         )
-        df = df.withColumn("rolling_mean", mean).drop("_rn", "_recent", "_cnt", "_sum")
+        df = df.withColumn("rolling_mean", mean).drop("_rn", "_rows", "_recent", "_cnt", "_sum")
     else:
         frame = order.rowsBetween(1 - int(window), 0)
         cnt = F.count("vol").over(frame)

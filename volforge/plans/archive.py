@@ -72,7 +72,7 @@ def extract_strikes(
     df = X.strike_extract(quotes, facts, list(curves), year, month, strikes)
     if out:
         K.write_monthly(df, f"{out}/monthly")
-        K.write_yearly_combined(df, f"{out}/yearly")
+        K.combine_months(df, f"{out}/monthly", f"{out}/yearly")
         X.extract_file_counts(facts, df, "csv").write.mode("overwrite").parquet(f"{out}/files")
     return df
 
@@ -94,7 +94,7 @@ def extract_quotes(
     df = X.quote_extract(quotes, facts, list(curves), year, type_, call_put, month, start, end)
     if out:
         K.write_monthly(df, f"{out}/monthly", keys=["basis"])
-        K.write_yearly_combined(df, f"{out}/yearly")
+        K.combine_months(df, f"{out}/monthly", f"{out}/yearly", keys=["basis"])
     return df
 
 
@@ -110,7 +110,7 @@ def extract_ewma(
     df = X.ewma_extract(quotes, facts, [year], [curve])
     if out:
         K.write_monthly(df, f"{out}/monthly")
-        K.write_yearly_combined(df, f"{out}/yearly")
+        K.combine_months(df, f"{out}/monthly", f"{out}/yearly")
         X.extract_file_counts(facts, df, "csv").write.mode("overwrite").parquet(f"{out}/files")
     return df
 

@@ -15,6 +15,7 @@ from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
 from volforge.operators.merge import merge_by_file, merge_into_table
 from volforge.plans.archive import DEFAULT_CURVE
+from volforge.session import read_if_written
 from volforge.sources import landing as L
 from volforge.sources.archive import read_quotes
 
@@ -91,23 +92,29 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
-    """Write manifest and quarantine, then append new files' rows to ``out/quotes``."""
+    """Append to the manifest, the quarantine and the quote table what they lack of the drop's files.
+
+    Each table is compared with its own content, so a rerun after an
+    interrupted one completes it and adds nothing twice. An archive without a
+    readable member is quarantined as ``unreadable_archive``.
+    """
     manifest = L.file_status(L.landing_sources(landing))
-    manifest.write.mode("append").parquet(f"{out}/manifest")
     skipped = manifest.where(F.col("status") != "ok")
+    lost = landing.where(F.lower("path").endswith(".zip")).join(manifest, "file_id", "left_anti").select(
+        "file_id", F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("status"),
+        F.array().cast("array<string>").alias("missing"),
+    )
     # One row per skipped source with its reason; plain files keep their bytes.
-    quarantine = skipped.join(landing.select("file_id", "path", "content"), "file_id").select(
+    quarantine = skipped.unionByName(lost).join(landing.select("file_id", "path", "content"), "file_id").select(
         "file_id", "member", "path", "status", "missing",
         F.when(F.col("member").isNull(), F.col("content")).alias("content"),
     )
-    quarantine.write.mode("append").parquet(f"{out}/quarantine")
     rows = L.ingest_rows(L.landing_rows(landing))
-    try:
-        seen = spark.read.parquet(f"{out}/quotes").select("file_id").distinct()
-        rows = rows.join(seen, "file_id", "left_anti")
-    except Exception:  # first ingest: the quote table does not exist yet
-        pass
-    rows.write.mode("append").parquet(f"{out}/quotes")
+    for name, df in (("manifest", manifest), ("quarantine", quarantine), ("quotes", rows)):
+        seen = read_if_written(spark, f"{out}/{name}")
+        if seen is not None:
+            df = df.join(seen.select("file_id").distinct(), "file_id", "left_anti").select(*df.columns)
+        df.write.mode("append").parquet(f"{out}/{name}")
 
 
 def _landing_clean(rows: DataFrame) -> DataFrame:

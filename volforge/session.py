@@ -11,8 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,24 +33,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, name: str = "scan", key: str = "file_id") -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the cluster has cores.
-
-    A table stored as one large row group is read by a single task, and all
-    per-row cleaning after it would run on one core. In that case only, the
-    rows are hash-partitioned by ``key`` over ``defaultParallelism`` partitions:
-    all lines of one file land in one task, so partial aggregations (cells are
-    per curve and day, and a file holds one day of one curve) reduce well, and
-    no sort is needed as a round-robin deal would. The number of rows read is
-    observed as a metric named ``{name}_rows_...``; the observation also keeps
-    later filters on cleaned values above the exchange, so the parsing they
-    need runs on every core rather than in the single scan task. Column
-    pruning still reaches the scan. A table with many splits, as any large
-    table has, is returned unchanged: no shuffle, and filters run inside the
-    parallel scan tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    metric = f"{name}_rows_{uuid.uuid4().hex[:8]}"
-    return df.repartition(cores, key).observe(metric, F.count(F.lit(1)).alias("rows"))
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -10,6 +10,8 @@ replaces only the partitions it writes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +66,17 @@ def write_monthly(df: DataFrame, root: str, keys: Sequence[str] = ()) -> str:
     return write_partitioned(df, root, [*keys, "year", "month"])
 
 
-def write_yearly_combined(df: DataFrame, root: str, keys: Sequence[str] = ()) -> str:
-    """All months of each year as one table per year, under its own root, each row once."""
-    return write_partitioned(df, root, [*keys, "year"])
+def combine_months(df: DataFrame, monthly_root: str, root: str, keys: Sequence[str] = ()) -> str:
+    """Rebuild the yearly tables of the (keys and) years in ``df`` from all their stored months.
+
+    ``df`` is what was just written to ``monthly_root``. A run of one month so
+    keeps the other months, and every row stands in its year once.
+    """
+    parts = [*keys, "year"]
+    touched = df.select(*parts).distinct()
+    months = read_monthly(df.sparkSession, monthly_root)
+    same = reduce(and_, [months[c].eqNullSafe(touched[c]) for c in parts])
+    return write_partitioned(months.join(touched, same, "left_semi"), root, parts)
 
 
 def read_monthly(spark: SparkSession, root: str, year=None) -> DataFrame:
@@ -98,8 +108,13 @@ def write_surface_cells(cells: DataFrame, root: str, keys: Sequence[str] = ("bas
 
 
 def write_series_report(report: DataFrame, root: str, window: int = 21, keys: Sequence[str] = ("basis",)) -> str:
-    """The report's three sheets as one long table partitioned by curve and sheet."""
-    return write_partitioned(report_sheets(report, window, keys), root, [*keys, "sheet"], bounded=True)
+    """The report's three sheets as one long table partitioned by curve and kind of sheet.
+
+    The kind (original, rolling or change) does not name the window, so a run
+    with another window replaces the curve's rolling sheet.
+    """
+    kind = F.when(F.col("sheet").startswith("Rolling"), "rolling").when(F.col("sheet") == "Daily_Change", "change").otherwise("original")
+    return write_partitioned(report_sheets(report, window, keys).withColumn("kind", kind), root, [*keys, "kind"], bounded=True)
 
 
 SURFACE_CELL_SCHEMA = T.StructType(

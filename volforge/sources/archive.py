@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
 from volforge.functions.ladder import REQUIRED_COLUMNS
-from volforge.session import spread
 
 QUOTE_COLUMNS = (
     "file_id",
@@ -38,8 +37,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quote lines, spread over all cores if the table has too few splits."""
-    return spread(read_table(spark, tables_dir, "vol_quotes"))
+    """The quote lines."""
+    return read_table(spark, tables_dir, "vol_quotes")
 
 
 def read_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
-from volforge.session import spread
 from volforge.sources import landing_decode as D
 
 cloudpickle.register_pickle_by_value(D)
@@ -36,8 +35,8 @@ MIN_BYTES = 10
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landing table, spread over all cores if it has too few splits to decode in parallel."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet"), "landing")
+    """The landing table."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
+import re
 import zipfile
+import zlib
 
 import pandas as pd
 
@@ -33,6 +36,9 @@ TARGETS = (
 REQUIRED = ("Basis", "Type", "Curve_Date")
 EWMA_REQUIRED = ("Basis", "Type", "Call/Put")
 
+#: A carriage return alone ends a line too.
+LINE_END = re.compile("\r\n|\n|\r")
+
 UTF8_BOM = b"\xef\xbb\xbf"
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -77,12 +83,12 @@ def iter_sources(path: str, content: bytes):
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = [i for i in archive.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, OSError, ValueError):
+    except (zipfile.BadZipFile, EOFError, OSError, ValueError, NotImplementedError):
         return
     for info in entries:
         try:
             data = archive.read(info)
-        except (zipfile.BadZipFile, OSError, ValueError, NotImplementedError, RuntimeError):
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
             data = b""
         yield info.filename, base_name(info.filename), data
 
@@ -107,17 +113,25 @@ def decode(data: bytes) -> tuple[str, str | None]:
     return "undecodable", None
 
 
+def header_and_lines(text: str):
+    """Line 1, which is the header even if it is blank, and the non-blank lines after it."""
+    lines = nonblank_lines(text)
+    first = next(lines, None)
+    if first is None or first[0] == 1:
+        return (None if first is None else first[1]), lines
+    return "", itertools.chain([first], lines)
+
+
 def nonblank_lines(text: str):
     """Yield (line_no, line) for non-blank lines; line numbers count every line from 1."""
-    for i, line in enumerate(text.split("\n"), start=1):
-        if line.endswith("\r"):
-            line = line[:-1]
+    for i, line in enumerate(LINE_END.split(text), start=1):
         if line.strip(WHITESPACE):
             yield i, line
 
 
 def split_fields(line: str) -> list[str]:
-    """CSV fields of one line: comma separated, double-quote quoting."""
+    """CSV fields of one line: comma separated, double-quote quoting, of any length."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(line) + 1))
     for fields in csv.reader([line]):
         return fields
     return []
@@ -144,9 +158,8 @@ def sources_of(batches):
                 if name.lower().endswith(".csv") and not name.startswith("."):
                     enc, text = decode(data)
                     if text is not None:
-                        lines = nonblank_lines(text)
-                        first = next(lines, None)
-                        header = [] if first is None else split_fields(first[1])
+                        first, lines = header_and_lines(text)
+                        header = split_fields(first or "")
                         n_lines = sum(1 for _ in lines)
                 out.append((file_id, member, name, len(data), csv_ok, enc, header, n_lines))
         yield _source_frame(out)
@@ -166,9 +179,9 @@ def lines_of(batches):
                     continue
                 for line_no, line in nonblank_lines(text):
                     out.append((file_id, member, name, len(data), True, enc, line_no, line))
-                if len(out) >= 50000:
-                    yield pd.DataFrame(out, columns=cols)
-                    out = []
+                    if len(out) >= 50000:
+                        yield pd.DataFrame(out, columns=cols)
+                        out = []
         yield pd.DataFrame(out, columns=cols)
 
 
@@ -184,11 +197,10 @@ def rows_of(batches):
                 enc, text = decode(data)
                 if text is None:
                     continue
-                lines = nonblank_lines(text)
-                first = next(lines, None)
+                first, lines = header_and_lines(text)
                 if first is None:
                     continue
-                header = [clean_name(h) for h in split_fields(first[1])]
+                header = [clean_name(h) for h in split_fields(first)]
                 index = {}
                 for i, h in enumerate(header):
                     index.setdefault(h, i)
@@ -206,7 +218,7 @@ def rows_of(batches):
                         (file_id, member, name, len(data), enc, has_req, has_ewma, has_date,
                          len(header), line_no, len(fields), *cells)
                     )
-                if len(out) >= 50000:
-                    yield pd.DataFrame(out, columns=cols)
-                    out = []
+                    if len(out) >= 50000:
+                        yield pd.DataFrame(out, columns=cols)
+                        out = []
         yield pd.DataFrame(out, columns=cols)

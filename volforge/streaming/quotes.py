@@ -137,6 +137,7 @@ def ingest_landing_stream(spark: SparkSession, tables_dir: str, out: str | None
         batch.unpersist()
 
     run_available(landing, out, sink, "append")
-    rows = spark.read.parquet(f"{out}/rows")
+    columns = L.ingest_rows(L.landing_rows(L.read_landing(spark, tables_dir))).withColumn("batch_id", F.lit(0)).schema
+    rows = spark.read.schema(columns).parquet(f"{out}/rows")  # batches may hold no usable file
     first = rows.groupBy("file_id").agg(F.min("batch_id").alias("batch_id"))
     return rows.join(first, ["file_id", "batch_id"], "left_semi").select(*L.INGEST_COLUMNS)
