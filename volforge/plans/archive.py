@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
-from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW
+from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW, LADDER_LABELS
 from volforge.operators import extract as X
 from volforge.operators import series as S
 from volforge.operators import surface as V
@@ -77,6 +77,15 @@ def extract_strikes(
     return df
 
 
+def yearly_from_stored_months(spark: SparkSession, tables_dir: str, year=DEFAULT_YEAR, month="03", out: str | None = None) -> DataFrame:
+    """The yearly extract of all catalog curves after one month was run again with every strike of the ladder."""
+    out = out or work_dir(spark, "yearly_from_stored_months")
+    curves = [r["basis"] for r in read_table(spark, tables_dir, "curves").select("basis").collect()]
+    rows = extract_strikes(spark, tables_dir, curves, year, out=out)
+    extract_strikes(spark, tables_dir, curves, year, month, LADDER_LABELS, out=out)
+    return K.read_yearly(spark, f"{out}/yearly", year).select(*rows.columns)
+
+
 def extract_quotes(
     spark: SparkSession,
     tables_dir: str,
@@ -180,6 +189,17 @@ def surfaces_all_curves(spark: SparkSession, tables_dir: str, out: str | None =
     return cells.select(*V.SURFACE_COLUMNS)
 
 
+def surface_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monthly surface cell with the last earlier cell of its curve and moneyness, and the change since."""
+    cells = V.monthly_cells(surface_input(spark, tables_dir))
+    earlier = Window.partitionBy("basis", "moneyness").orderBy("date")
+    return cells.select(
+        "basis", "period", "date", "moneyness", "vol",
+        F.lag("date").over(earlier).alias("prev_date"),
+        F.lag("vol").over(earlier).alias("prev_vol"),
+    ).withColumn("change", F.col("vol") - F.col("prev_vol"))
+
+
 def surface_by_call_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly surfaces with the option side as a further key."""
     rows = surface_input(spark, tables_dir).where(F.col("call_put").isNotNull())

@@ -96,6 +96,12 @@ def read_monthly(spark: SparkSession, root: str, year=None) -> DataFrame:
     return df if year is None else df.where(F.col("year") == f"{int(year):04d}")
 
 
+def read_yearly(spark: SparkSession, root: str, year) -> DataFrame:
+    """One year of a combined table, with the year as text."""
+    df = spark.read.option("basePath", root).parquet(root)
+    return df.where(F.col("year") == int(year)).withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
+
+
 def write_surface_tables(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
     """One wide table per curve and period: a row per date, a column per ladder level."""
     wide = surface_wide(cells, keys)
