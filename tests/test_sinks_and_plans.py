@@ -54,8 +54,9 @@ def test_series_report_sheets_partitioned_by_curve_and_sheet(spark, scratch):
     tables = data_dir("sf0.01")
     out = f"{scratch}/report"
     report = archive.contract_time_series(spark, tables, out=out)
-    assert folders(f"{out}/basis=CENTRAL HUB") == ["sheet=Daily_Change", "sheet=Original_TS", "sheet=Rolling_21D"]
+    assert folders(f"{out}/basis=CENTRAL HUB") == ["kind=change", "kind=original", "kind=rolling"]
     sheets = spark.read.parquet(out)
+    assert {r["sheet"] for r in sheets.select("sheet").distinct().collect()} == {"Daily_Change", "Original_TS", "Rolling_21D"}
     assert sheets.count() == 3 * report.count()
 
 
