@@ -51,7 +51,8 @@ def write_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id: str =
         place = bucket.schema.get_field_index("_place")
         return bucket.take(pa.array(order)).set_column(place, "_place", pa.array(np.arange(len(order))))
 
-    written = stored(placed.groupBy("shard", "_bucket").applyInArrow(shuffled, placed.schema), "shards", "shard")
+    buckets = placed.groupBy("shard", "_bucket").applyInArrow(shuffled, placed.schema)
+    written = stored(buckets.sortWithinPartitions("shard", "_bucket", "_place"), "shards", "shard")
     sizes = written.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket")) - F.col("n")
     starts = sizes.select("shard", "_bucket", before.alias("_before"))
