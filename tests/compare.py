@@ -59,19 +59,23 @@ def _close(a, b, rel: float) -> bool:
 
 
 def diff(spark_df, con, sql: str, rel: float = 1e-9) -> str | None:
-    """None when the Spark result and the SQL agree (names and rows); else a short report.
-
-    Rows are sorted on values rounded to 6 decimals, then compared pairwise with
-    a relative tolerance, so summation order never shows up as a difference.
-    """
+    """None when the Spark result and the SQL agree (names and rows); else a short report."""
     rel_ = con.sql(sql)
     names = [d[0] for d in rel_.description]
     if names != spark_df.columns:
         return f"columns differ: spark {spark_df.columns} sql {names}"
-    got, want = spark_rows(spark_df), rel_.fetchall()
+    return row_diff(spark_rows(spark_df), rel_.fetchall(), rel)
+
+
+def row_diff(got, want, rel: float = 1e-9) -> str | None:
+    """None when both hold the same rows in any order; else a short report.
+
+    Rows are sorted on values rounded to 6 decimals, then compared pairwise with
+    a relative tolerance, so summation order never shows up as a difference.
+    """
     a = sorted((tuple(_norm(v, 12) for v in r) for r in got), key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
     b = sorted((tuple(_norm(v, 12) for v in r) for r in want), key=lambda r: _key(tuple(_norm(v, 6) for v in r)))
     if len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)):
         return None
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)][:3]
-    return f"rows spark={len(a)} sql={len(b)}; first differences (spark, sql): {bad}"
+    return f"rows found={len(a)} wanted={len(b)}; first differences (found, wanted): {bad}"

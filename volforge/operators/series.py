@@ -40,28 +40,31 @@ def contract_cells(rows: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFra
     )
 
 
+def ewma_sums(rows: DataFrame, keys: Sequence[str] = ("basis",), *also: Column) -> DataFrame:
+    """Sum ``s`` and count ``n`` of mid per key, date, contract month and whether the file has one.
+
+    Means over any of these groups follow from the sums, without the raw rows. ``also`` are further aggregates.
+    """
+    has_cm = F.coalesce(F.col("has_contract_month"), F.lit(False))
+    return rows.groupBy(*keys, "date", C.utrim_or_null("contract_month").alias("cm"), has_cm.alias("has_cm")).agg(
+        F.sum("mid").alias("s"), F.count("mid").alias("n"), *also
+    )
+
+
 def ewma_cells(rows: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
+    """EWMA series cells of raw rows; see ``cells_of_sums``."""
+    return cells_of_sums(ewma_sums(rows, keys), keys)
+
+
+def cells_of_sums(sums: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
     """EWMA series cells: split by contract month when any of the key's files has one.
 
     If any row of a key comes from a file whose header has Contract_Month, the
     series is the trimmed contract month and rows without one drop; otherwise
-    all rows of the key form the single series 'EWMA_Volatility'. The decision
-    is taken on a pre-aggregated table (key, date, month, flag), never on raw rows.
+    all rows of the key form the single series 'EWMA_Volatility'.
     """
-    keys = list(keys)
-    pre = (
-        rows.select(
-            *keys,
-            "date",
-            C.utrim_or_null("contract_month").alias("cm"),
-            F.coalesce(F.col("has_contract_month"), F.lit(False)).alias("has_cm"),
-            "mid",
-        )
-        .groupBy(*keys, "date", "cm", "has_cm")
-        .agg(F.sum("mid").alias("s"), F.count("mid").alias("n"))
-    )
     any_cm = F.max("has_cm").over(Window.partitionBy(*keys))
-    labelled = pre.select(
+    labelled = sums.select(
         *keys,
         "date",
         F.when(any_cm, F.col("cm")).otherwise(F.lit(SINGLE_SERIES)).alias("series"),
@@ -242,6 +245,29 @@ def largest_shocks(report: DataFrame, k: int = 10, keys: Sequence[str] = ("basis
     )
 
 
+def change_correlation(levels: DataFrame, curves: DataFrame) -> DataFrame:
+    """Pearson correlation of the changes of every two curves between the dates both have.
+
+    ``levels`` holds one ``level`` per ``curve`` and ``date``, ``curves`` the catalog (``curve``). The work is bounded
+    by the catalog's pairs and the calendar. Pairs without shared dates have 0 ``days``; ``correlation`` is null
+    with fewer than two changes, or if a curve's changes are all equal.
+    """
+    pair = ["basis_a", "basis_b"]
+    first, second = (levels.select(F.col("curve").alias(name), "date", F.col("level").alias(f"{name}_level")) for name in pair)
+    order = Window.partitionBy(*pair).orderBy("date")
+    changes = first.join(second, "date").where("basis_a < basis_b").select(
+        *pair, *[(F.col(f"{name}_level") - F.lag(f"{name}_level").over(order)).alias(f"{name}_change") for name in pair]
+    )
+    x, y = F.col("basis_a_change"), F.col("basis_b_change")
+    moved = changes.groupBy(*pair).agg(
+        F.count("*").alias("days"),
+        F.when(F.count(x) >= 2, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation"),
+    )
+    names = [curves.select(F.col("curve").alias(name)) for name in pair]
+    pairs = names[0].join(names[1], F.col("basis_a") < F.col("basis_b"))
+    return pairs.join(moved, pair, "left").select(*pair, F.coalesce("days", F.lit(0).cast("long")).alias("days"), "correlation")
+
+
 def report_sheets(report: DataFrame, window: int = 21, keys: Sequence[str] = ("basis",)) -> DataFrame:
     """The three report sheets as one long table: Original_TS, Rolling_{w}D, Daily_Change."""
     keys = list(keys)

@@ -207,6 +207,29 @@ def surface_by_call_put(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select(*V.SURFACE_COLUMNS, "call_put")
 
 
+def surface_by_contract_month(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Monthly surfaces of each contract month; quotes without one drop.
+
+    With ``out`` the cells are written partitioned by curve and month.
+    """
+    rows = surface_input(spark, tables_dir).where(F.col("contract_month").isNotNull())
+    cells = V.monthly_cells(rows, ["basis", "contract_month"])
+    cells = cells.select("basis", "period", "date", "moneyness", "contract_month", "vol", "quotes", "date_ordinal")
+    if out:
+        K.write_partitioned(cells, out, ["basis", "period"], bounded=True)
+    return cells
+
+
+def curve_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the at-the-money volatility of every two catalog curves moves together."""
+    curves = read_table(spark, tables_dir, "curves").select(F.col("basis").alias("curve"))
+    rows = surface_input(spark, tables_dir).where(F.col("moneyness") == 0)
+    # The catalog is a fixed, small list of curves, so it is broadcast.
+    named = rows.join(F.broadcast(curves), F.upper(rows["basis"]) == F.upper("curve"))
+    levels = named.groupBy("curve", "date").agg(F.avg("mid").alias("level"))
+    return S.change_correlation(levels, curves)
+
+
 def surface_wide(
     spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE, out: str | None = None
 ) -> DataFrame:
@@ -418,6 +441,38 @@ def series_report_wide(spark: SparkSession, tables_dir: str, window: int = DEFAU
     return sheets.groupBy("basis", "sheet", "date").pivot("series").agg(F.first("value"))
 
 
+def reload_series_report(
+    spark: SparkSession,
+    tables_dir: str,
+    curve: str = DEFAULT_CURVE,
+    year=DEFAULT_YEAR,
+    windows: Sequence[int] = (5, DEFAULT_WINDOW),
+    out: str | None = None,
+) -> DataFrame:
+    """Store every curve's series report with one window after the other, then reload one curve's sheets.
+
+    Each report replaces the one before it, so the last window is the one reloaded.
+    """
+    out = out or work_dir(spark, "series_reports")
+    for window in windows:
+        series_all_curves(spark, tables_dir, year, window, out)
+    return K.read_series_report(spark, out, curve)
+
+
+def series_report_export(
+    spark: SparkSession, tables_dir: str, year=DEFAULT_YEAR, window: int = DEFAULT_WINDOW, out: str | None = None
+) -> DataFrame:
+    """Export every curve's series report, a gzip-compressed CSV file per sheet, and list what was written.
+
+    The files lie under ``out/sheets``, the manifest under ``out/manifest``.
+    """
+    out = out or work_dir(spark, "series_export")
+    K.export_series_report(series_all_curves(spark, tables_dir, year, window), f"{out}/sheets")
+    manifest = K.exported_sheets(spark, f"{out}/sheets", window)
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
+
+
 def flag_surface_available(spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE) -> DataFrame:
     """Mark each contract month of a curve's series whose own month has a surface cell."""
     series = contract_time_series(spark, tables_dir, curve).select("basis", "series").distinct()

@@ -14,6 +14,7 @@ from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
 from volforge.operators.merge import merge_by_file, merge_into_table
+from volforge.operators.quality import quality_counts
 from volforge.plans.archive import DEFAULT_CURVE
 from volforge.session import read_if_written
 from volforge.sources import landing as L
@@ -117,6 +118,16 @@ def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
         df.write.mode("append").parquet(f"{out}/{name}")
 
 
+def landing_quote_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of unusable values in every usable file and ZIP member of a drop, before it joins the archive."""
+    landing = L.read_landing(spark, tables_dir)
+    counts = quality_counts(L.ingest_rows(L.landing_rows(landing)), ["file_id", "member"])
+    paths = landing.groupBy("file_id").agg(F.min("path").alias("path"))
+    return counts.join(paths, "file_id").select(
+        "file_id", "member", "path", "rows", "bad_mid", "null_mid", "bad_curve_date", "unknown_type", "null_basis"
+    )
+
+
 def _landing_clean(rows: DataFrame) -> DataFrame:
     """Clean ingested landing rows as archive quotes are cleaned."""
     curve_date = C.parse_date("curve_date")

@@ -426,7 +426,7 @@ QUOTE_QUALITY_REPORT = _with(FACTS) + f"""SELECT q.file_id, f.path, count(*) AS
   count(*) FILTER (WHERE q.mid IS NOT NULL AND {_mid('q.mid')} IS NULL) AS bad_mid,
   count(*) FILTER (WHERE q.mid IS NULL) AS null_mid,
   count(*) FILTER (WHERE q.curve_date IS NOT NULL AND {_date('q.curve_date')} IS NULL) AS bad_curve_date,
-  count(*) FILTER (WHERE {_norm('q.type')} <> '' AND {_norm('q.type')} <> 'HIST' AND {_norm('q.type')} NOT IN ({_LADDER})) AS unknown_type,
+  count(*) FILTER (WHERE {_norm('q.type')} <> 'HIST' AND {_norm('q.type')} NOT IN ({_LADDER})) AS unknown_type,
   count(*) FILTER (WHERE q.basis IS NULL OR {_utrim('q.basis')} = '') AS null_basis
 FROM vol_quotes q LEFT JOIN facts f USING (file_id) GROUP BY q.file_id, f.path"""
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,8 +119,48 @@ def write_series_report(report: DataFrame, root: str, window: int = 21, keys: Se
     The kind (original, rolling or change) does not name the window, so a run
     with another window replaces the curve's rolling sheet.
     """
-    kind = F.when(F.col("sheet").startswith("Rolling"), "rolling").when(F.col("sheet") == "Daily_Change", "change").otherwise("original")
-    return write_partitioned(report_sheets(report, window, keys).withColumn("kind", kind), root, [*keys, "kind"], bounded=True)
+    sheets = report_sheets(report, window, keys).withColumn("kind", sheet_kind(F.col("sheet")))
+    return write_partitioned(sheets, root, [*keys, "kind"], bounded=True)
+
+
+def sheet_kind(sheet: Column) -> Column:
+    return F.when(sheet.startswith("Rolling"), "rolling").when(sheet == "Daily_Change", "change").otherwise("original")
+
+
+def read_series_report(spark: SparkSession, root: str, basis: str) -> DataFrame:
+    """One curve's stored sheets side by side: a row per date and series, with the rolling sheet's window."""
+    schema = "sheet string, date timestamp_ntz, series string, value double, basis string, kind string"
+    sheets = spark.read.schema(schema).parquet(root).where(F.col("basis") == basis)
+    value = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("value")))
+    window = F.max(F.when(F.col("kind") == "rolling", F.regexp_extract("sheet", "[0-9]+", 0).try_cast("int")))
+    return sheets.groupBy("basis", "date", "series").agg(
+        value("original").alias("vol"), value("rolling").alias("rolling_mean"), value("change").alias("daily_change"), window.alias("window")
+    )
+
+
+def export_series_report(report: DataFrame, root: str) -> None:
+    """One gzip-compressed CSV file per curve and kind of sheet: date, series and value, in that order.
+
+    A sheet is bounded by the calendar, so one task writes it whole. A rerun replaces the files of its curves.
+    """
+    sheets = report_sheets(report).select("basis", sheet_kind(F.col("sheet")).alias("kind"), "date", "series", "value")
+    parts = ["basis", "kind"]
+    (
+        sheets.repartition(*parts)
+        .sortWithinPartitions(*parts, "date", "series")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .csv(root, header=True, compression="gzip", escape='"')
+    )
+
+
+def exported_sheets(spark: SparkSession, root: str, window: int) -> DataFrame:
+    """The data lines, and those with a value, of every exported file."""
+    schema = "date timestamp_ntz, series string, value double, basis string, kind string"
+    lines = spark.read.schema(schema).csv(root, header=True, escape='"')
+    sheet = F.when(F.col("kind") == "rolling", f"Rolling_{window}D").when(F.col("kind") == "change", "Daily_Change").otherwise("Original_TS")
+    return lines.groupBy("basis", sheet.alias("sheet")).agg(F.count("*").alias("rows"), F.count("value").alias("filled"))
 
 
 SURFACE_CELL_SCHEMA = T.StructType(
