@@ -2,10 +2,12 @@
 
 import datetime as dt
 import io
+import pathlib
 import zipfile
 
 import pytest
 
+from volforge.operators.merge import read_archive
 from volforge.plans import landing as P
 from volforge.streaming import quotes as streams
 
@@ -168,3 +170,51 @@ def test_stream_ingest_equals_batch_and_survives_a_restart(spark, drop, scratch)
     batch = sorted(map(tuple, P.ingest_landing_files(spark, drop).collect()), key=str)
     assert first == batch
     assert again == batch
+
+
+def test_a_folder_gives_the_rows_of_the_landing_table(spark, drop, scratch):
+    files = {f"{r.file_id}/{r.path}": r.content for r in spark.read.parquet(f"{drop}/landing_files.parquet").collect()}
+    # Invented names and a damaged archive, as users' folders hold them.
+    files["more/_late quotes 20250115.csv"] = csv_text(HEADER, ROWS[:1]).encode()
+    files["more/broken.zip"] = b"PK\x03\x04 not an archive"
+    for path, content in files.items():
+        target = pathlib.Path(scratch, "tree", path)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    folder, out = f"{scratch}/tree", f"{scratch}/ingested"
+    got = [tuple(r) for r in P.ingest_folder(spark, folder).collect()]
+    paths = {r.file_id: f"{r.file_id}/{r.path}" for r in spark.read.parquet(f"{drop}/landing_files.parquet").collect()}
+    want = [(paths[r.file_id], *r[1:]) for r in P.ingest_landing_files(spark, drop).collect()]
+    want.append(("more/_late quotes 20250115.csv", None, *ROWS[0][:5], None, ROWS[0][5], None))
+    assert sorted(got, key=str) == sorted(want, key=str)
+    for _ in range(2):
+        P.ingest_folder(spark, folder, out)
+        assert spark.read.parquet(f"{out}/quotes").count() == len(want)
+    skipped = {r.path: r.status for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert skipped["more/broken.zip"] == "unreadable_archive"
+
+
+def test_refresh_merges_the_drop_and_updates_its_months_only(spark, scratch):
+    # Made-up archive: file 2 is sent again by the drop, file 1 is not; file 3 is new.
+    line = "file_id long, basis string, type string, call_put string, mid string, curve_date string, date string, contract_month string, comment string"
+    quote = lambda file, mid, day: (file, "NORTH HUB", "ATM", "CALL", mid, day, None, None, None)
+    archived = [quote(1, "0.2", "2025-01-03"), quote(1, "0.3", "2024-12-02"), quote(2, "0.9", "2025-01-03")]
+    spark.createDataFrame(archived, line).write.parquet(f"{scratch}/vol_quotes.parquet")
+    listed = [(i, f"f{i}.csv", HEADER[:5]) for i in (1, 2)]
+    spark.createDataFrame(listed, "file_id long, path string, header array<string>").write.parquet(f"{scratch}/quote_files.parquet")
+    files = {
+        2: csv_text(HEADER, [["NORTH HUB", "ATM", "PUT", "0.5", "2025-01-03", ""]]),
+        3: csv_text(HEADER, [["NORTH HUB", "ATM", "PUT", "0.8", "2025-01-03", ""]]),
+    }
+    spark.createDataFrame(
+        [(i, f"drop/f{i}.csv", text.encode()) for i, text in files.items()], "file_id long, path string, content binary"
+    ).write.parquet(f"{scratch}/landing_files.parquet")
+    want = [("2024-12", 0.3, 1, False), ("2025-01", 0.5, 3, True)]
+    out = f"{scratch}/kept"
+    for _ in range(2):
+        got = P.refresh_surfaces_from_drop(spark, scratch, out).collect()
+        stored = spark.read.parquet(f"{out}/surfaces").collect()
+        for rows in (got, stored):
+            assert sorted((r.period, round(r.vol, 9), r.quotes, r.refreshed) for r in rows) == want
+        merged = read_archive(spark, f"{out}/archive").collect()
+        assert sorted((r.file_id, r.mid) for r in merged) == [(1, "0.2"), (1, "0.3"), (2, "0.5"), (3, "0.8")]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from volforge.operators.merge import merge_by_file, merge_into_table
+from volforge.operators.merge import merge_by_file, merge_into_table, read_archive
 from volforge.plans import landing as P
 from volforge.plans import reports as R
 from volforge.sources.archive import read_quotes
@@ -34,6 +34,29 @@ def test_merge_replaces_whole_files_and_is_idempotent(spark, scratch):
     assert twice.count() == target.join(some, "file_id", "left_anti").count() + source.count()
 
 
+def test_an_interrupted_merge_leaves_the_archive_as_it_was(spark, scratch):
+    # Made-up rows of three files.
+    rows = lambda *cells: spark.createDataFrame(cells, "file_id long, mid string")
+    content = lambda: sorted(map(tuple, read_archive(spark, scratch).collect()))
+    merge_into_table(spark, scratch, rows((2, "b")), initial=rows((1, "a"), (1, "a"), (2, "old")))
+    before = [(1, "a"), (1, "a"), (2, "b")]
+    assert content() == before
+    failing = rows((1, "x")).withColumn("mid", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        merge_into_table(spark, scratch, failing)
+    # What a merge leaves that stops before its load is declared finished.
+    rows((1, "x")).write.parquet(f"{scratch}/rows/load=load00000003-unfinished")
+    files = spark.read.parquet(f"{scratch}/files").where("file_id = 1")
+    files.withColumn("replaces", F.col("load")).drop("load").write.parquet(f"{scratch}/files/load=load00000003-unfinished")
+    assert content() == before
+    loads = spark.read.parquet(f"{scratch}/loads").count()
+    merge_into_table(spark, scratch, rows((2, "b")))
+    assert content() == before and spark.read.parquet(f"{scratch}/loads").count() == loads
+    merge_into_table(spark, scratch, rows((1, "x"), (3, "c")))
+    merge_into_table(spark, scratch, rows((1, "a")))
+    assert content() == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_merge_landing_row_count_law(spark):
     tables = data_dir("sf0.001")
     merged = P.merge_landing_into_archive(spark, tables)

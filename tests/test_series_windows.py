@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir, normalise
 from volforge.operators import series as S
+from volforge.operators.analytics import ewma_smooth, shocks_and_trends
+from volforge.plans import archive, reports
 
 D0 = dt.datetime(2024, 1, 1)
 
@@ -76,3 +79,26 @@ def test_per_key_window_column_matches_fixed_windows(spark):
              pytest.approx(r.daily_change) if r.daily_change is not None else None)
             for r in varying
         ]
+
+
+def test_ewma_and_a_planted_shock(spark):
+    # Made-up series: small steps up and down, and one large step on day 40.
+    start = dt.datetime(2024, 1, 1)
+    changes = [None] + [1.0 if i == 40 else 0.01 * (-1) ** i for i in range(1, 60)]
+    vols = [1.0, None, 2.0, 4.0] + [4.0] * 56
+    rows = [("NORTH HUB", "2024-03", start + dt.timedelta(i), v, float(i), c) for i, (v, c) in enumerate(zip(vols, changes))]
+    schema = "basis string, series string, date timestamp_ntz, vol double, rolling_mean double, daily_change double"
+    report = spark.createDataFrame(rows, schema)
+    smoothed = [r.ewma for r in ewma_smooth(report, span=3).orderBy("date").collect()]
+    assert smoothed[:3] == [1.0, 1.5, 2.75] and len(smoothed) == 59
+    assert [r.ewma for r in ewma_smooth(report, span=1).orderBy("date").collect()] == [v for v in vols if v is not None]
+    found = shocks_and_trends(report).orderBy("date").collect()
+    assert [r.date for r in found if r.is_shock] == [start + dt.timedelta(40)]
+    assert [r.trend for r in found[3:7]] == [None, None, "up", "up"]
+
+
+def test_analyses_use_the_volatility_of_the_series_report(spark):
+    tables = data_dir("sf0.001")
+    report = archive.series_all_curves(spark, tables).where("vol IS NOT NULL").select("basis", "series", "date", "vol")
+    smoothed = reports.ewma_smoothing(spark, tables).where("year(date) = 2024").select(*report.columns)
+    assert normalise(smoothed.collect()) == normalise(report.collect())

@@ -1,95 +1,61 @@
-"""Analyses the project advertises on top of the series: EWMA smoothing, shocks and trends.
+"""Analyses on top of the series report: EWMA smoothing, shocks and trends.
 
-Both work on one row per curve and day (a daily mean volatility), so every
-window partition or pandas group holds at most one row per calendar day of a
-curve, however many quotes stand behind it.
+Both read the report's own rows, one per curve, series and day, so a window
+partition holds at most the calendar, however many quotes stand behind it.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
+#: Weights below this share of the newest day's are lost in a double anyway.
+NEGLIGIBLE = 1e-17
 
-# The per-curve pandas function is shipped to executors by value, so they need
-# only PySpark and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EWMA_SCHEMA = "basis string, date timestamp_ntz, vol double, quotes long, ewma double"
-
-
-def daily_ewma_vol(clean: DataFrame) -> DataFrame:
-    """Mean HIST/EWMA quote per case-folded curve and day, with the number of quotes."""
-    rows = clean.where(
-        (F.col("type") == HIST_TYPE)
-        & (F.col("call_put") == EWMA_SIDE)
-        & F.col("mid").isNotNull()
-        & F.col("date").isNotNull()
-    )
-    return rows.groupBy(F.upper("basis").alias("basis"), "date").agg(
-        F.avg("mid").alias("vol"), F.count("*").alias("quotes")
-    )
-
-
-def _ewma_group(span: int):
-    alpha = 2.0 / (span + 1.0)
-
-    def smooth(pdf):
-        pdf = pdf.sort_values("date")
-        pdf["ewma"] = pdf["vol"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf[["basis", "date", "vol", "quotes", "ewma"]]
-
-    return smooth
-
-
-def ewma_smooth(daily: DataFrame, span: int = 21) -> DataFrame:
-    """Exponentially weighted mean of each curve's daily vol, ``alpha = 2 / (span + 1)``.
+def ewma_smooth(report: DataFrame, span: int = 21) -> DataFrame:
+    """Exponentially weighted mean of each series, ``alpha = 2 / (span + 1)``.
 
     ``ewma[t] = alpha * vol[t] + (1 - alpha) * ewma[t-1]``, starting at the
-    first day's vol; days are the curve's quoted days in order. The recursion
-    runs per curve in pandas (one group is one curve's daily series).
+    first day's vol, over the days the series was quoted. The frame reaches
+    back as far as a day's weight still counts in a double.
     """
-    return daily.groupBy("basis").applyInPandas(_ewma_group(span), EWMA_SCHEMA)
+    if span < 1:
+        raise ValueError(f"span must be at least 1, not {span}")
+    alpha = 2.0 / (span + 1.0)
+    back = 0 if alpha == 1.0 else math.ceil(math.log(NEGLIGIBLE) / math.log(1.0 - alpha))
+    recent = Window.partitionBy("basis", "series").orderBy("date").rowsBetween(-back, 0)
+    days = report.where(F.col("vol").isNotNull()).select(
+        "basis", "series", "date", "vol", F.collect_list("vol").over(recent).alias("recent")
+    )
+    smoothed = F.aggregate("recent", F.get("recent", F.lit(0)), lambda mean, vol: alpha * vol + (1.0 - alpha) * mean)
+    return days.select("basis", "series", "date", "vol", smoothed.alias("ewma"))
 
 
 def shocks_and_trends(
-    daily: DataFrame,
-    window: int = 21,
-    z_window: int = 60,
-    z_threshold: float = 3.0,
-    trend_lag: int = 5,
+    report: DataFrame, z_window: int = 60, z_threshold: float = 3.0, trend_lag: int = 5
 ) -> DataFrame:
-    """Flag shocks and label trends in each curve's daily changes.
+    """Flag shocks and label trends in the report's daily changes.
 
-    * ``rolling_mean``: mean vol of the last ``window`` days; ``daily_change``
-      its first difference (the daily shock of the series report).
-    * ``zscore``: daily change against the mean and standard deviation of the
-      previous ``z_window`` daily changes; ``is_shock`` when ``|z| >= z_threshold``.
+    * ``zscore``: the daily change against the mean and standard deviation of
+      the changes of the previous ``z_window`` rows; null if those do not vary.
+      ``is_shock`` when ``|z| >= z_threshold``.
     * ``trend``: 'up', 'down' or 'flat' by the sign of the rolling mean's change
-      over the last ``trend_lag`` days; null until enough history exists.
+      over the last ``trend_lag`` rows; null until enough history exists.
     """
-    order = Window.partitionBy("basis").orderBy("date")
-    rm = F.avg("vol").over(order.rowsBetween(1 - window, 0))
-    df = daily.withColumn("rolling_mean", rm)
-    df = df.withColumn("daily_change", F.col("rolling_mean") - F.lag("rolling_mean").over(order))
+    order = Window.partitionBy("basis", "series").orderBy("date")
     prior = order.rowsBetween(-z_window, -1)
-    mu = F.avg("daily_change").over(prior)
-    sd = F.stddev_samp("daily_change").over(prior)
-    z = F.when(sd > 0, (F.col("daily_change") - mu) / sd)
-    df = df.withColumn("zscore", z)
+    change, spread = F.col("daily_change"), F.stddev_samp("daily_change").over(prior)
     slope = F.col("rolling_mean") - F.lag("rolling_mean", trend_lag).over(order)
-    trend = F.when(slope > 0, "up").when(slope < 0, "down").when(slope == 0, "flat")
-    return df.select(
-        "basis",
-        "date",
-        "vol",
-        "rolling_mean",
-        "daily_change",
-        "zscore",
-        F.coalesce(F.abs(F.col("zscore")) >= z_threshold, F.lit(False)).alias("is_shock"),
-        trend.alias("trend"),
+    scored = report.select(
+        "basis", "series", "date", "vol", "rolling_mean", "daily_change",
+        F.when(spread > 0, (change - F.avg("daily_change").over(prior)) / spread).alias("zscore"),
+        slope.alias("slope"),
+    )
+    return scored.select(
+        "basis", "series", "date", "vol", "rolling_mean", "daily_change", "zscore",
+        F.coalesce(F.abs("zscore") >= z_threshold, F.lit(False)).alias("is_shock"),
+        F.when(F.col("slope") > 0, "up").when(F.col("slope") < 0, "down").when(F.col("slope") == 0, "flat").alias("trend"),
     )

@@ -1,11 +1,17 @@
 """Upsert of quote rows by file: every file id in the source replaces all its target rows.
 
-The stored archive is partitioned by a hash bucket of ``file_id``. A merge
-rewrites only the buckets the source touches: the new content of those buckets
-(untouched files kept, touched files replaced) is first written to a staging
-folder, which cuts the lineage to the table being replaced, and then swapped
-in with a dynamic partition overwrite. Merging the same source twice leaves
-the table as after the first merge.
+A stored archive is a folder of three tables, to which every merge adds one load:
+
+* ``rows``: the quote rows, partitioned by load;
+* ``files``: one row per file of a load, with a digest of its lines and the
+  load whose rows it replaces, if any;
+* ``loads``: one row per finished load.
+
+The row in ``loads`` is written last, and readers ignore loads that have none.
+A merge therefore takes effect in one step, an interrupted one leaves the
+archive as it was, and stored rows are never rewritten. Files whose lines are
+stored already are left out, so merging a source again adds nothing. One merge
+may run at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +23,14 @@ from pyspark.sql import functions as F
 
 from volforge.session import read_if_written
 
-BUCKETS = 64
+DIGEST = ["lines", "low", "high"]
 
 
-def bucket_of(file_id) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(file_id) if isinstance(file_id, str) else file_id), F.lit(BUCKETS)).cast("int")
+def file_digests(quotes: DataFrame) -> DataFrame:
+    """Per file its number of ``lines`` and two sums of line hashes, whatever the order of its lines."""
+    cells = [x for c in quotes.columns if c != "file_id" for x in (F.col(c), F.col(c).isNull())]
+    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(20,0)"))
+    return quotes.groupBy("file_id").agg(F.count("*").alias("lines"), total(1).alias("low"), total(2).alias("high"))
 
 
 def merge_by_file(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -30,32 +39,54 @@ def merge_by_file(target: DataFrame, source: DataFrame) -> DataFrame:
     return target.join(ids, "file_id", "left_anti").unionByName(source)
 
 
+def _finished(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # One row per merge, so the list of loads is small enough to broadcast.
+    loads = F.broadcast(spark.read.parquet(f"{root}/loads"))
+    return spark.read.parquet(f"{root}/{name}").join(loads, "load", "left_semi")
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The quote rows of the archive at ``root``, each file as its last load brought it."""
+    replaced = _finished(spark, root, "files").where(F.col("replaces").isNotNull())
+    replaced = replaced.select("file_id", F.col("replaces").alias("load"))
+    return _finished(spark, root, "rows").join(replaced, ["file_id", "load"], "left_anti").drop("load")
+
+
+def _add_load(spark: SparkSession, root: str, number: int, rows: DataFrame, stored: DataFrame | None) -> None:
+    """Store the files of ``rows`` that are new or differ from ``stored``, then declare the load finished."""
+    load = f"load{number:08d}-{uuid.uuid4().hex[:12]}"
+    digests = file_digests(rows)
+    if stored is None:
+        files = digests.withColumn("replaces", F.lit(None).cast("string"))
+    else:
+        old = stored.select("file_id", F.col("load").alias("replaces"), F.struct(*DIGEST).alias("old"))
+        files = digests.join(old, "file_id", "left").where(~F.struct(*DIGEST).eqNullSafe(F.col("old"))).drop("old")
+    files.write.parquet(f"{root}/files/load={load}")
+    if stored is not None:
+        changed = spark.read.parquet(f"{root}/files/load={load}").select("file_id")
+        if changed.isEmpty():
+            return
+        rows = rows.join(changed, "file_id", "left_semi")
+    rows.write.parquet(f"{root}/rows/load={load}")
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").parquet(f"{root}/loads")
+
+
 def merge_into_table(
     spark: SparkSession, root: str, source: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Merge ``source`` into the bucketed table at ``root`` and return the table.
+    """Merge ``source`` into the archive at ``root`` and return the archive's rows.
 
-    When no table exists yet, it is created from ``initial`` first.
+    When no archive exists yet, it is created from ``initial`` first. Any
+    failure to read an existing one is raised.
     """
-    if read_if_written(spark, root) is None:
+    root = root.rstrip("/")
+    if read_if_written(spark, f"{root}/loads") is None:
         if initial is None:
-            raise ValueError(f"no table at {root} and no initial rows given")
-        initial.withColumn("bucket", bucket_of("file_id")).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(root)
-    table = spark.read.parquet(root)
-    src = source.withColumn("bucket", bucket_of("file_id"))
-    touched = src.select("bucket").distinct()
-    current = table.join(touched, "bucket", "left_semi")
-    merged = merge_by_file(current, src.select(*table.columns))
-    stage = f"{root.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .select(*table.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(root)
-    )
-    return spark.read.parquet(root).drop("bucket")
+            raise ValueError(f"no archive at {root} and no initial rows given")
+        _add_load(spark, root, 1, initial, None)
+    number = spark.read.parquet(f"{root}/loads").count() + 1
+    # Load names sort by number, so a file's last load has the greatest name.
+    latest = F.max(F.struct("load", *DIGEST)).alias("last")
+    stored = _finished(spark, root, "files").groupBy("file_id").agg(latest).select("file_id", "last.*")
+    _add_load(spark, root, number, source.select(*read_archive(spark, root).columns), stored)
+    return read_archive(spark, root)

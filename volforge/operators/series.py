@@ -83,10 +83,10 @@ def densify(cells: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
     null key are not a series of anything and drop out. The cell table (one
     row per key, date and series: bounded by the calendar, not by the number
     of quotes) is hash-partitioned by key once, and everything after runs in
-    that partitioning in a single pass: one row per key and day holds that
-    day's series -> vol map; a whole-key window adds the key's series list and
-    its number of axis dates; exploding the list and looking each series up in
-    the day's map gives the dense grid, with null vol where a series has no
+    that partitioning in a single pass: a whole-key window gives each cell
+    the key's list of series; one row per key and day then holds that list and
+    the day's series -> vol map; exploding the list and looking each series up
+    in the map gives the dense grid, with null vol where a series has no
     quote that day. The rolling windows downstream are partitioned by key and
     series, which this partitioning already serves, so the upstream plan runs
     once and no further shuffle follows.
@@ -95,21 +95,18 @@ def densify(cells: DataFrame, keys: Sequence[str] = ("basis",)) -> DataFrame:
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
+    whole_key = Window.partitionBy(*keys)
     per_day = (
         cells.where(present)
         .repartition(*keys)
+        .withColumn("_series", F.collect_set("series").over(whole_key))
         .groupBy(*keys, "date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("series", "vol"))).alias("_vals"))
-    )
-    whole_key = Window.partitionBy(*keys)
-    series_list = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_vals")).over(whole_key)))
-    days = per_day.select(
-        *keys,
-        "date",
-        "_vals",
-        F.count("*").over(whole_key).alias("axis_dates"),
-        series_list.alias("_series"),
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("series", "vol"))).alias("_vals"),
+            F.first("_series").alias("_series"),
+        )
     )
+    days = per_day.select("*", F.count("*").over(whole_key).alias("axis_dates"))
     grid = days.select(*keys, "date", "axis_dates", "_vals", F.explode("_series").alias("series"))
     return grid.select(
         *keys, "date", "axis_dates", "series", F.try_element_at("_vals", F.col("series")).alias("vol")
@@ -279,14 +276,3 @@ def report_sheets(report: DataFrame, window: int = 21, keys: Sequence[str] = ("b
     return report.select(*keys, "date", "series", F.inline(sheets)).select(
         *keys, "sheet", "date", "series", "value"
     )
-
-
-def report_wide(sheets: DataFrame, series_values: Sequence[str], keys: Sequence[str] = ("basis",)) -> DataFrame:
-    """Wide layout of the sheets: one row per key, sheet and date, one column per series."""
-    keys = list(keys)
-    return sheets.groupBy(*keys, "sheet", "date").pivot("series", list(series_values)).agg(F.first("value"))
-
-
-def sort_by_date(df: DataFrame) -> DataFrame:
-    """Order rows by date ascending, nulls last (for output only)."""
-    return df.orderBy(F.asc_nulls_last("date"))

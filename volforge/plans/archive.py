@@ -375,6 +375,14 @@ def series_all_curves(
     return report
 
 
+def series_of_every_year(spark: SparkSession, tables_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The yearly series reports of ``series_all_curves`` for all catalog years together."""
+    quotes, facts = _archive(spark, tables_dir)
+    rows = _numeric(X.ewma_extract(quotes, facts, CATALOG_YEARS, None, with_file_flags=True))
+    rows, keys = rows.withColumn("basis", F.upper("basis")), ["basis", "year"]
+    return S.series_report(S.ewma_cells(rows, keys), keys, window).select(*S.SERIES_COLUMNS)
+
+
 def contract_series_all_curves(
     spark: SparkSession, tables_dir: str, year=DEFAULT_YEAR, window: int = DEFAULT_WINDOW
 ) -> DataFrame:

@@ -7,18 +7,20 @@ good rows to a quote table, adding no file twice on a rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
+from volforge.operators.clean import clean_quotes, csv_file_quotes
 from volforge.operators.merge import merge_by_file, merge_into_table
 from volforge.operators.quality import quality_counts
 from volforge.plans.archive import DEFAULT_CURVE
 from volforge.session import read_if_written
+from volforge.sinks.tables import write_partitioned
 from volforge.sources import landing as L
-from volforge.sources.archive import read_quotes
+from volforge.sources.archive import file_facts, read_files, read_quotes
 
 
 def list_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +94,17 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, out: str | None =
     return rows
 
 
+def ingest_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quote rows of all usable CSV files and ZIP members below a folder, with each file's path below it.
+
+    Damaged files and members are skipped. ``out`` is as for ``ingest_landing_files``, with paths as file ids.
+    """
+    landing = L.read_landing_folder(spark, folder)
+    if out:
+        ingest_drop(spark, landing, out)
+    return L.ingest_rows(L.landing_rows(landing)).withColumnRenamed("file_id", "path")
+
+
 def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
     """Append to the manifest, the quarantine and the quote table what they lack of the drop's files.
 
@@ -143,8 +156,7 @@ def _landing_clean(rows: DataFrame) -> DataFrame:
 def landing_surfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly surface cells straight from a drop, with the number of quotes per cell."""
     rows = L.landing_rows(L.read_landing(spark, tables_dir))
-    keep = (F.col("nbytes") >= L.MIN_BYTES) & F.col("has_required") & (F.col("fields") <= F.col("header_len"))
-    cells = V.monthly_cells(V.surface_rows(_landing_clean(rows.where(keep))))
+    cells = V.monthly_cells(V.surface_rows(_landing_clean(L.usable_rows(rows))))
     return cells.select("basis", "period", "date", "moneyness", "vol", "quotes")
 
 
@@ -182,8 +194,8 @@ def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str |
     """Upsert ingested drops into the archive by file id: a file's rows are replaced whole.
 
     Without ``out`` the merged table is returned lazily. With ``out`` the archive
-    is kept at ``out`` partitioned by a file-id bucket; only the buckets the drop
-    touches are rewritten, so a rerun changes nothing.
+    is kept there: the merge adds the drop's new and changed files and takes
+    effect in one step, and a rerun changes nothing.
     """
     source = L.ingest_rows(L.landing_rows(L.read_landing(spark, tables_dir)))
     target = read_quotes(spark, tables_dir).select(
@@ -192,3 +204,38 @@ def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str |
     if not out:
         return merge_by_file(target, source)
     return merge_into_table(spark, out, source, initial=target)
+
+
+def refresh_surfaces_from_drop(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Monthly surface cells of every curve after a drop joined the archive, marking the refreshed surfaces.
+
+    A cell is the mean over all its quotes of archive and drop together; archived
+    rows of a file that the drop brings again no longer count. With ``out`` the
+    merged archive is kept in ``out/archive`` and the cells in ``out/surfaces``,
+    a folder per month, of which only the months that the drop touches are
+    rewritten.
+    """
+    quotes, facts = read_quotes(spark, tables_dir), file_facts(read_files(spark, tables_dir))
+    landed = L.landing_rows(L.read_landing(spark, tables_dir))
+    ids = L.ingest_rows(landed).select("file_id").distinct()
+    cleaned = V.surface_rows(clean_quotes(csv_file_quotes(quotes, facts), facts))
+    columns = ["basis", "date", "moneyness", "mid"]
+    kept = cleaned.join(ids, "file_id", "left_anti").select(*columns, F.lit(False).alias("landed"))
+    new = V.surface_rows(_landing_clean(L.usable_rows(landed))).select(*columns, F.lit(True).alias("landed"))
+    cells = (
+        kept.unionByName(new)
+        .groupBy("basis", C.year_month_text("date").alias("period"), "date", "moneyness")
+        .agg(F.avg("mid").alias("vol"), F.count("*").alias("quotes"), F.max("landed").alias("landed"))
+    )
+    refreshed = F.max("landed").over(Window.partitionBy("basis", "period")).alias("refreshed")
+    cells = cells.select("basis", "period", "date", "moneyness", "vol", "quotes", refreshed)
+    if out:
+        merge_landing_into_archive(spark, tables_dir, f"{out}/archive")
+        changed = cells
+        if read_if_written(spark, f"{out}/surfaces") is not None:
+            replaced = cleaned.join(ids, "file_id", "left_semi")
+            dates = new.select("date").unionByName(replaced.select("date"))
+            months = dates.select(C.year_month_text("date").alias("period")).distinct()
+            changed = cells.join(months, "period", "left_semi")
+        write_partitioned(changed, f"{out}/surfaces", ["period"], bounded=True)
+    return cells

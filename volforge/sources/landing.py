@@ -18,7 +18,6 @@ from volforge.sources import landing_decode as D
 
 cloudpickle.register_pickle_by_value(D)
 
-STATUS_ORDER = ("not_csv", "too_small", "undecodable", "no_rows", "missing_columns", "ok")
 INGEST_COLUMNS = (
     "file_id",
     "member",
@@ -32,6 +31,8 @@ INGEST_COLUMNS = (
     "comment",
 )
 MIN_BYTES = 10
+#: Bytes of a folder's files that one task is to read, about.
+TASK_BYTES = 128 << 20
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,34 +41,40 @@ def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A real drop folder as the same table: recursive ``binaryFile`` listing of every file."""
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return df.select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
-        F.col("modificationTime").alias("modified_at"),
-        "length",
-        "content",
+    """Every file below a folder of the local or a remote file system, at any depth, as the same table.
+
+    ``path`` is the path below ``folder`` and also serves as ``file_id``. Spark's own ``binaryFile`` source skips names
+    that start with '_', which count here. Only names and sizes are listed in one place; tasks read the files. The
+    content of a file that cannot be read is null.
+    """
+    files = D.files_below(folder)
+    names = spark.createDataFrame(files, "path string, length long")
+    tasks = max(spark.sparkContext.defaultParallelism, sum(length for _, length in files) // TASK_BYTES)
+    return names.repartition(tasks, "path").mapInPandas(
+        lambda batches: D.contents_of(batches, folder), "file_id string, path string, length long, content binary"
     )
 
 
-def _input(landing: DataFrame) -> DataFrame:
-    return landing.select("file_id", "path", "content")
+def _decoded(landing: DataFrame, decode, schema: str) -> DataFrame:
+    """Decode the files; ``file_id`` keeps the type it has in ``landing``."""
+    kind = landing.schema["file_id"].dataType.simpleString()
+    files = landing.select("file_id", "path", "content")
+    return files.mapInPandas(decode, schema.replace("file_id long", f"file_id {kind}"))
 
 
 def landing_sources(landing: DataFrame) -> DataFrame:
     """One row per plain file and per ZIP file entry, with encoding, raw header and data-line count."""
-    return _input(landing).mapInPandas(D.sources_of, D.SOURCE_SCHEMA)
+    return _decoded(landing, D.sources_of, D.SOURCE_SCHEMA)
 
 
 def landing_lines(landing: DataFrame) -> DataFrame:
     """One row per non-blank line of every decodable CSV source (header included)."""
-    return _input(landing).mapInPandas(D.lines_of, D.LINE_SCHEMA)
+    return _decoded(landing, D.lines_of, D.LINE_SCHEMA)
 
 
 def landing_rows(landing: DataFrame) -> DataFrame:
     """One row per data line of every decodable CSV source, cells aligned by header name."""
-    return _input(landing).mapInPandas(D.rows_of, D.ROW_SCHEMA)
+    return _decoded(landing, D.rows_of, D.ROW_SCHEMA)
 
 
 def _missing(header: Column) -> Column:
@@ -99,17 +106,21 @@ def file_status(sources: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rows(rows: DataFrame) -> DataFrame:
+def usable_rows(rows: DataFrame) -> DataFrame:
     """Rows of usable sources: at least 10 bytes, decodable, required columns, not too long.
 
     Rows only exist for data lines, so sources without data lines give none.
     """
-    keep = (
+    return rows.where(
         (F.col("nbytes") >= MIN_BYTES)
         & F.col("has_required")
         & (F.col("fields") <= F.col("header_len"))
     )
-    return rows.where(keep).select(*INGEST_COLUMNS)
+
+
+def ingest_rows(rows: DataFrame) -> DataFrame:
+    """The quote columns of the usable rows."""
+    return usable_rows(rows).select(*INGEST_COLUMNS)
 
 
 def list_csv_files(landing: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import zipfile
 import zlib
 
 import pandas as pd
+from pyarrow import fs
 
 # Header names and the output columns they fill, in output order.
 TARGETS = (
@@ -62,6 +63,27 @@ ROW_SCHEMA = (
 )
 
 
+def files_below(folder: str) -> list[tuple[str, int]]:
+    """Path below ``folder`` and size of every file in it, at any depth."""
+    system, root = fs.FileSystem.from_uri(folder)
+    found = system.get_file_info(fs.FileSelector(root, recursive=True))
+    start = len(root.rstrip("/")) + 1
+    return [(f.path[start:], f.size) for f in found if f.type == fs.FileType.File]
+
+
+def contents_of(batches, folder: str):
+    """mapInPandas body: the bytes of each listed file, one file per batch; null if it cannot be read."""
+    system, root = fs.FileSystem.from_uri(folder)
+    for pdf in batches:
+        for path, length in zip(pdf["path"], pdf["length"]):
+            try:
+                with system.open_input_stream(f"{root.rstrip('/')}/{path}", compression=None) as file:
+                    content = file.read()
+            except OSError:
+                content = None
+            yield pd.DataFrame({"file_id": [path], "path": [path], "length": [length], "content": [content]})
+
+
 def base_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
