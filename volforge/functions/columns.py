@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 
 from volforge.functions.ladder import HIST_TYPE, LADDER_LABELS, STRIKE_LADDER
 
-# Characters counted as white space when trimming cell text: the Unicode white
-# space set (ASCII controls \t-\r and \x1c-\x1f, space, NEL, no-break space and
-# the Unicode space separators), written in a form Java and RE2 both accept.
-_WS = (
-    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-TRIM_PATTERN = rf"^[{_WS}]+|[{_WS}]+$"
-# The same set as literal characters, for the character-set trim ``btrim``.
+# The characters trimmed from cell text as white space: ASCII controls, space, NEL,
+# no-break space and the Unicode space separators.
 WHITESPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -82,10 +75,6 @@ def norm_key(c: Column | str) -> Column:
     return F.upper(utrim(c))
 
 
-def is_number(c: Column | str) -> Column:
-    return utrim(c).rlike(NUMBER_PATTERN)
-
-
 def parse_number(t: Column) -> Column:
     """Already-trimmed text as a double when it is a decimal number, else null (may be infinite)."""
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))

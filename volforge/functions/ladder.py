@@ -39,18 +39,6 @@ MIN_WINDOW, MAX_WINDOW, DEFAULT_WINDOW = 5, 60, 21
 # Header names an archive file needs for the strike extract and the surfaces.
 REQUIRED_COLUMNS: tuple[str, ...] = ("Basis", "Type", "Curve_Date")
 
-# Raw CSV header names and the column each one fills.
-CSV_COLUMNS: tuple[tuple[str, str], ...] = (
-    ("Basis", "basis"),
-    ("Type", "type"),
-    ("Call/Put", "call_put"),
-    ("Mid", "mid"),
-    ("Curve_Date", "curve_date"),
-    ("date", "date"),
-    ("Contract_Month", "contract_month"),
-    ("Comment", "comment"),
-)
-
 
 def moneyness_column_name(offset: float) -> str:
     """Wide-table column name of a moneyness level: -0.25 -> m_neg_025, 0 -> m_000."""

@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
 
-CLEAN_COLUMNS = (
-    "file_id",
-    "basis",
-    "type",
-    "call_put",
-    "mid",
-    "curve_date",
-    "date",
-    "year",
-    "month",
-    "moneyness",
-    "contract_month",
-)
-
 
 def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     """Type and normalise every quote line; repeated lines stay.

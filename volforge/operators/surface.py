@@ -141,14 +141,3 @@ def surface_coverage(rows: DataFrame, keys: Sequence[str] = ("basis",)) -> DataF
         F.count("*").alias("cells"),
         F.sum("quotes").alias("quotes"),
     )
-
-
-def restrict_cells(cells: DataFrame, condition) -> DataFrame:
-    """Keep cells meeting ``condition`` and recompute both period labels from the dates."""
-    month = cells.where((F.col("period_kind") == "month") & condition)
-    keys = [c for c in month.columns if c not in ("period_kind", "period")]
-    labels = F.array(
-        F.struct(F.lit("month").alias("period_kind"), C.year_month_text("date").alias("period")),
-        F.struct(F.lit("year").alias("period_kind"), C.year_text("date").alias("period")),
-    )
-    return month.select(*keys, F.inline(labels))

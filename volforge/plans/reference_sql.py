@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from volforge.functions.ladder import DEFAULT_STRIKES, STRIKE_LADDER
 
-# Unicode white space, as in ``volforge.functions.columns.TRIM_PATTERN``.
+# Unicode white space, as in ``volforge.functions.columns.WHITESPACE_CHARS``.
 _WS = (
     r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

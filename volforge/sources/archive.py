@@ -18,18 +18,6 @@ from pyspark.sql import functions as F
 from volforge.functions import columns as C
 from volforge.functions.ladder import REQUIRED_COLUMNS
 
-QUOTE_COLUMNS = (
-    "file_id",
-    "basis",
-    "type",
-    "call_put",
-    "mid",
-    "curve_date",
-    "date",
-    "contract_month",
-    "comment",
-)
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``{tables_dir}/{name}.parquet``."""
