@@ -8,7 +8,8 @@ sketch, of the whole set, is sharper for all but very long texts; where it is fu
 Large groups never become all their pairs. First every document is compared with one partner only, the smallest
 document it shares most bands with. Buckets whose documents are then all connected are finished. In the others each
 document is compared with the likeliest partner outside its group, which joins most groups that belong together. Last,
-all that still lie in different groups are compared, and one sure partner in a group stands for the whole group.
+all that still lie in different groups are compared, and one sure partner in a group stands for the whole group. Where
+the full sets refute such a partner, the document is compared with all others of that group that it shares a band with.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_VALUES = 36, 5
 SKETCH_BITS = 1024
 
+#: Share of a whole-set sketch that must be free for it to decide: eight standard deviations of a full sketch's noise.
+LEAST_FREE = 8 / SKETCH_BITS**0.5
+
 #: Four standard errors of a similarity estimated from 180 MinHash values near 0.75.
 ESTIMATE_ERROR = 0.14
 
@@ -85,7 +89,7 @@ def set_similarity(differing_bits: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
     spread = np.sqrt(np.maximum(SKETCH_BITS / 4 * (1 - left**2) - apart * left**2, 1)) / left
     similarity = (sizes - apart) / (sizes + apart)
     error = 4 * spread * 2 * sizes / (sizes + apart) ** 2
-    return similarity, np.where(left > 0.05, error, 1.0)
+    return similarity, np.where(left > LEAST_FREE, error, 1.0)
 
 
 def signatures(texts: pa.Array) -> pa.Array:
@@ -145,16 +149,16 @@ def pairs_between_groups(batches: Iterator[pa.RecordBatch], likeliest_only: bool
     """Pairs ``a``, ``b`` of different groups in each bucket whose estimated similarity may reach the threshold.
 
     Either the likeliest partner of each document, or all partners; but one that is surely similar stands for its
-    whole group.
+    whole group, which ``stands`` marks.
     """
     low, sure = SIMILARITY_PERCENT / 100 - ESTIMATE_ERROR, SIMILARITY_PERCENT / 100 + ESTIMATE_ERROR
     found: list[np.ndarray] = []
     waiting = 0
 
     def flushed() -> pa.RecordBatch:
-        a, b = np.concatenate(found, axis=1)
+        a, b, stands = np.concatenate(found, axis=1)
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(stands > 0)], ["a", "b", "stands"])
 
     for table in rows_by_key(batches):
         ids, groups, sides = (table.column(x).to_numpy() for x in ("id", "component", "side"))
@@ -173,8 +177,10 @@ def pairs_between_groups(batches: Iterator[pa.RecordBatch], likeliest_only: bool
             possible = (alike >= low) & (whole + error >= SIMILARITY_PERCENT / 100)
             certain = (alike >= sure) | (whole - error >= SIMILARITY_PERCENT / 100)
             others, certain, alike = others[possible], certain[possible], np.where(error < ESTIMATE_ERROR, whole, alike)[possible]
+            stands = np.zeros(len(others), np.int64)
             if likeliest_only:
                 others = others[alike == alike.max(initial=0)][:1]
+                stands = stands[: len(others)]
             elif len(others):
                 # A pair is returned from the first band that it shares.
                 shared = np.where(bands[others] == bands[i], bands[i], np.iinfo(np.int64).max).min(axis=1)
@@ -182,9 +188,10 @@ def pairs_between_groups(batches: Iterator[pa.RecordBatch], likeliest_only: bool
                 first = np.zeros(len(others), bool)
                 first[order[np.unique(groups[others][order], return_index=True)[1]]] = True
                 settled = np.isin(groups[others], groups[others[certain]])
-                others = others[np.where(settled, first, shared == band)]
+                chosen = np.where(settled, first, shared == band)
+                others, stands = others[chosen], settled[chosen].astype(np.int64)
             if len(others):
-                found.append(np.stack([np.full(len(others), ids[i]), ids[others]]))
+                found.append(np.stack([np.full(len(others), ids[i]), ids[others], stands]))
                 waiting += len(others)
         if waiting > 50_000:
             yield flushed()
@@ -212,6 +219,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def partners(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, likeliest_only: bool) -> DataFrame:
     """Distinct pairs ``a``, ``b`` to confirm between documents that share a bucket but no group yet.
 
+    ``stands`` marks those that were chosen in place of other pairs between a document and a group.
     Buckets of more than ``PIECE`` documents are cut into pieces, and every two pieces meet in one task.
     """
     grouped = stored(buckets.join(groups, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
@@ -237,8 +245,24 @@ def partners(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, likelie
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pairs_between_groups(batches, likeliest_only)
 
-    pairs = compared.mapInArrow(found, "a bigint, b bigint")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = compared.mapInArrow(found, "a bigint, b bigint, stands boolean")
+    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("stands").alias("stands"))
+
+
+def passed_over(refuted: DataFrame, buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` to confirm between each document of a refuted pair and the group of the other one."""
+    ends = refuted.select("a", "b").unionByName(refuted.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    group = groups.select(F.col("id").alias("b"), "component")
+    open_groups = ends.join(group, "b", "left").select("a", F.coalesce("component", "b").alias("component"))
+    joined = groups.select(F.col("id").alias("a"), F.col("component").alias("own"))
+    open_groups = open_groups.join(joined, "a", "left").where(F.coalesce("own", "a") != F.col("component")).select("a", "component").distinct()
+    members = buckets.join(groups, "id", "left").select("bucket", F.col("id").alias("b"), F.coalesce("component", "id").alias("component"))
+    places = buckets.select("bucket", F.col("id").alias("a")).join(open_groups, "a")
+    pairs = places.join(members, ["bucket", "component"]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.join(refuted, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
+    return pairs.where(alike_by_sketch(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -274,8 +298,14 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     groups = stored(smallest_reachable(links), "groups")
 
     for likeliest_only in (True, False):
-        between = partners(shared, groups, sketches, likeliest_only)
-        links = links.unionByName(stored(confirmed(between, texts), "links"))
+        between = stored(partners(shared, groups, sketches, likeliest_only), "between")
+        sure = stored(confirmed(between, texts), "links")
+        links = links.unionByName(sure)
+        groups = stored(smallest_reachable(links), "groups")
+
+    refuted = stored(between.where("stands").join(sure, ["a", "b"], "left_anti").select("a", "b"), "refuted")
+    if not refuted.isEmpty():
+        links = links.unionByName(stored(confirmed(passed_over(refuted, shared, groups, sketches), texts), "links"))
         groups = stored(smallest_reachable(links), "groups")
 
     members = classes.join(groups, "id", "left").select("set_low", "set_high", F.coalesce("component", "id").alias("component_id"))
