@@ -1,9 +1,9 @@
 """License notices by exact set-similarity join.
 
-Documents are cut into blocks of text, and a block bears a license if it contains at least 85 % of a notice's distinct
-words. Words are ordered by how rare they are in all documents. A block that reaches the threshold must hold one of a
-notice's rarest words (prefix filter), enough words at all (length filter) and, from the place of the first common
-word on, enough words left to get there (positional filter), so few blocks are compared in full and none is missed.
+A text bears a license if any 64 words in a row contain at least 85 % of a notice's distinct words; notices may be
+wrapped over several lines. Words are ordered by how rare they are in all documents. A block of words that reaches the
+threshold must hold one of a notice's rarest words (prefix filter) and enough of its words at all (length filter), so
+only the surroundings of rare words are compared in full and none is missed.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ NOTICES = {
 
 CONTAINMENT_PERCENT = 85
 
-#: A block is a line; longer lines are cut into blocks of 64 words, each starting 32 words after the last.
-BLOCK_WORDS, BLOCK_STEP = 64, 32
+#: Words in a row, across line ends, among which a notice's words must stand.
+BLOCK_WORDS = 64
 
 RESULT = "struct<n_words: bigint, places: array<struct<word: bigint, label: string>>, notices: array<struct<word: bigint, label: string, containment: double>>>"
 
@@ -68,20 +68,41 @@ def word_counts(docs: DataFrame, text: str, vocabulary: np.ndarray) -> dict[int,
     return {int(vocabulary[r["word"]]): r["n"] for r in rows}
 
 
-def block_bounds(raw: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
-    """First word and end word of each block."""
-    breaks = np.searchsorted(starts, np.flatnonzero(raw == 10))
-    edges = np.unique(np.concatenate([[0], breaks, [len(starts)]])).tolist()
-    blocks = []
-    for first, end in zip(edges, edges[1:]):
-        blocks += [(i, min(i + BLOCK_WORDS, end)) for i in range(first, max(first + 1, end - BLOCK_STEP), BLOCK_STEP)]
-    return blocks
+def occurrences(places: list[int], words: list[int], least: int) -> Iterator[tuple[int, int]]:
+    """First word and number of distinct words of each notice found, from the places of a notice's words in a text.
+
+    Of the runs of up to ``BLOCK_WORDS`` words that hold at least ``least`` distinct ones, the fullest and then the
+    shortest come first; later ones lie between them.
+    """
+    gaps = [(0, len(places))]
+    while gaps:
+        low, high = gaps.pop()
+        runs = []
+        for i in range(low, high):
+            seen: set[int] = set()
+            end = i
+            for k in range(i, high):
+                if places[k] >= places[i] + BLOCK_WORDS:
+                    break
+                if words[k] not in seen:
+                    seen.add(words[k])
+                    end = k + 1
+            if len(seen) >= least:
+                runs.append((-len(seen), places[end - 1] - places[i], i, end))
+        taken = np.zeros(high - low + 1, bool)
+        for negative, _, first, end in sorted(runs):
+            if not taken[first - low : end - low].any():
+                taken[first - low : end - low] = True
+                yield places[first], -negative
+        if runs:
+            edges = np.flatnonzero(np.diff(np.concatenate([[True], taken[:-1], [True]]).astype(np.int8))) + low
+            gaps += [(int(x), int(y)) for x, y in zip(edges[::2], edges[1::2]) if y - x >= least]
 
 
 def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Every row with a struct ``licenses``: ``n_words``, the ``places`` of phrases and the ``notices`` found.
 
-    Places and notices name their label and the first word of the phrase or block, counted from 0. Null texts have no
+    Places and notices name their label and the first word of the phrase or notice, counted from 0. Null texts have no
     words. Phrases and notices are settings of a few lines each; they are held in every task.
     """
     wanted = [(hashes_of(phrase), label) for phrase, label in phrases.items()]
@@ -90,34 +111,31 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     templates = []
     for notice, label in notices.items():
         ordered = sorted(set(hashes_of(notice).tolist()), key=lambda word: (counts.get(word, 0), word))
-        templates.append((ordered, -(-CONTAINMENT_PERCENT * len(ordered) // 100), label))
-    by_rare_word: dict[int, list[tuple[int, int]]] = {}
+        templates.append((np.array(ordered, np.uint64), -(-CONTAINMENT_PERCENT * len(ordered) // 100), label))
+    by_rare_word: dict[int, list[int]] = {}
     for t, (ordered, least, _) in enumerate(templates):
-        for place, word in enumerate(ordered[: len(ordered) - least + 1]):
-            by_rare_word.setdefault(word, []).append((t, place))
+        for word in ordered[: len(ordered) - least + 1].tolist():
+            by_rare_word.setdefault(word, []).append(t)
     rare = np.array(sorted(by_rare_word), np.uint64)
 
-    def notices_in(raw: np.ndarray, starts: np.ndarray, words: np.ndarray) -> list[dict]:
+    def notices_in(words: np.ndarray) -> list[dict]:
         hits = np.flatnonzero(rare[np.minimum(np.searchsorted(rare, words), len(rare) - 1)] == words)
-        if not len(hits):
-            return []
+        near: dict[int, list[int]] = {}
+        for hit, word in zip(hits.tolist(), words[hits].tolist()):
+            for t in by_rare_word[word]:
+                near.setdefault(t, []).append(hit)
         best: dict[tuple[int, str], float] = {}
-        for first, end in block_bounds(raw, starts):
-            low, high = np.searchsorted(hits, [first, end])
-            if low == high:
-                continue
-            block = set(words[first:end].tolist())
-            first_common: dict[int, int] = {}
-            for word in set(words[hits[low:high]].tolist()):
-                for t, place in by_rare_word[word]:
-                    first_common[t] = min(place, first_common.get(t, place))
-            for t, place in first_common.items():
-                ordered, least, label = templates[t]
-                if len(block) < least or len(ordered) - place < least:
+        for t, around in near.items():
+            ordered, least, label = templates[t]
+            cuts = [0, *(np.flatnonzero(np.diff(around) >= 2 * BLOCK_WORDS) + 1).tolist(), len(around)]
+            for i, k in zip(cuts, cuts[1:]):
+                first = max(0, around[i] - BLOCK_WORDS + 1)
+                block = words[first : around[k - 1] + BLOCK_WORDS]
+                places = np.flatnonzero(np.isin(block, ordered))
+                if len(places) < least:
                     continue
-                common = sum(word in block for word in ordered)
-                if common >= least:
-                    best[first, label] = max(common / len(ordered), best.get((first, label), 0.0))
+                for word, common in occurrences((places + first).tolist(), block[places].tolist(), least):
+                    best[word, label] = max(common / len(ordered), best.get((word, label), 0.0))
         return [{"word": first, "label": label, "containment": share} for (first, label), share in sorted(best.items())]
 
     @F.arrow_udf(RESULT)
@@ -133,7 +151,7 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
                 for i in range(1, len(phrase)):
                     same = same[words[same + i] == phrase[i]]
                 places += [{"word": int(word), "label": label} for word in same]
-            rows.append({"n_words": len(words), "places": places, "notices": notices_in(raw, starts, words)})
+            rows.append({"n_words": len(words), "places": places, "notices": notices_in(words)})
         kind = pa.struct([
             ("n_words", pa.int64()),
             ("places", pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
