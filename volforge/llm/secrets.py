@@ -2,7 +2,9 @@
 
 Well-known forms are found by pattern. Any other long token that stands after a sensitive word is measured: how many
 bytes does it add when its surroundings are compressed with zstandard, starting from a dictionary of identifiers? Names
-and repeated values add little; a random string adds nearly its own length and is reported.
+and repeated values add little; a random string adds nearly its own length and is reported. The sensitive word also
+counts for the tokens that follow a reported one directly, as in lists and values of several lines. A private key between
+its BEGIN and END lines is reported whole.
 """
 
 from __future__ import annotations
@@ -25,12 +27,20 @@ KINDS = ["assign", "access", "hex", "novel"]
 
 SENSITIVE = re.compile(rb"key|secret|token|passw|pwd|credential|auth|bearer|private|signature|session|cookie", re.IGNORECASE)
 
+#: A private key in text form, and what may stand between two tokens that follow each other directly.
+PRIVATE_KEY = re.compile(rb"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----((?:[^-]|-(?!----))*+)-----END ")
+BETWEEN = re.compile(rb"(?:\\[nrt]|[^A-Za-z0-9\x80-\xFF])*+")
+KEY_END = re.compile(rb"[A-Za-z0-9+/=]{4,}")
+
 #: Bytes before a token in which a sensitive word must stand, and bytes on each side that it is compressed with.
 REACH, AROUND = 48, 512
 
 #: Added bytes per character from which a token counts as random.
 NOVELTY = 0.7
 
+#: The same for a token that directly follows a secret: among random strings a further one adds up to a tenth less.
+NOVELTY_AFTER = 0.6
+
 #: Names that are common in code and settings.
 IDENTIFIERS = (
     b"access_key access_token api_key application authorization authentication bearer certificate client_id client_secret "
@@ -63,20 +73,39 @@ def novelty(text: bytes, start: int, end: int, compressor: zstandard.ZstdCompres
     return (len(compressor.compress(around + text[start:end])) - len(compressor.compress(around))) / (end - start)
 
 
+def private_key_spans(text: bytes, raw: np.ndarray) -> list[tuple[int, int, int]]:
+    """The lines of private keys: long tokens, and the shorter ones that end a key."""
+    spans = []
+    for key in PRIVATE_KEY.finditer(text):
+        lines = [(start + key.start(1), end + key.start(1)) for start, end in long_runs(raw[key.start(1) : key.end(1)], IS_TOKEN, LEAST_NOVEL)]
+        if lines:
+            lines += [m.span() for m in KEY_END.finditer(text, lines[-1][1], key.end(1))]
+        spans += [(start, 3, end) for start, end in lines]
+    return spans
+
+
 def secret_spans(text: bytes, raw: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[tuple[int, int, int]]:
     """(start, kind, end) in bytes of every secret, in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS]
     spans += [(start, 2, end) for start, end in long_runs(raw, IS_HEX, LEAST_HEX)]
+    spans += private_key_spans(text, raw)
     known = sorted(spans)
     firsts = [span[0] for span in known]
     lasts = np.maximum.accumulate([span[2] for span in known]) if known else np.zeros(0, np.int64)
+    reported = None  # end of the last token in a row that began with a reported one
     for start, end in long_runs(raw, IS_TOKEN, LEAST_NOVEL):
         before = int(np.searchsorted(firsts, end))
-        if before and lasts[before - 1] > start:
+        covered = bool(before and lasts[before - 1] > start)
+        sensitive = SENSITIVE.search(text, max(0, start - REACH), end if covered else start)
+        follows = reported is not None and BETWEEN.fullmatch(text, reported, start)
+        if not sensitive and not follows:
             continue
-        if SENSITIVE.search(text, max(0, start - REACH), start) and novelty(text, start, end, compressor) >= NOVELTY:
+        novel = not covered and novelty(text, start, end, compressor) >= (NOVELTY_AFTER if follows else NOVELTY)
+        if novel:
             spans.append((start, 3, end))
+        if novel or covered or follows:
+            reported = end
     return sorted(spans)
 
 
