@@ -49,7 +49,9 @@ def learn_dictionaries(
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
+    # Copies of a text are drawn together and count once, so the rate follows from the distinct texts.
+    sizes = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in sizes.orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
     if not counts:
         return {}
     wanted = 2 * dictionary_bytes // snippet_chars + 8
