@@ -31,13 +31,13 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that small sources gain weight."""
-    return mixed_sources(docs, repetition_rates(docs)).select(*docs.columns)
+    """Documents repeated so that small sources gain weight; ``mix_copy`` numbers the copies."""
+    return mixed_sources(docs, repetition_rates(docs))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in shuffled shards, with their shard and place in it."""
-    return write_shards(docs)
+    return write_shards(docs, copy="mix_copy")
 
 
 STAGES = [

@@ -29,20 +29,25 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     return F.array_max(draws)["shard"]
 
 
-def write_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES, copy: str | None = None) -> DataFrame:
     """Write the records, shuffled, into shards and return them with ``shard`` and ``slot``, their place in it from 0.
 
     The files lie in the shared work folder, in one subfolder per shard; a row's file and place in it are its place
     in the shard's order. Rows are told apart by id and text when they are scattered. Equal rows keep together in a
-    bucket, and a null id is an id like any other. An existing column named as a new one is replaced.
+    bucket, unless a column ``copy`` numbers them: then they spread over their shard, and the column is left out. A null
+    id is an id like any other. An existing column named as a new one is replaced.
     """
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    kept = [c for c in docs.columns if c not in ("shard", "slot", copy)]
+    row = [F.col(id), F.col(text), *([F.col(copy)] if copy else [])]
     total = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     per_shard = max(1, -(-total // (shards * bucket_bytes)))
-    placed = docs.select(*kept, shard_of(F.col(id), shards, seed).alias("shard")).withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), id, text), F.lit(per_shard)).cast("int")
+    placed = docs.select(
+        *kept,
+        shard_of(F.col(id), shards, seed).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *row), F.lit(per_shard)).cast("int").alias("_bucket"),
+        F.xxhash64(F.lit("order"), *row).alias("_order"),
+        F.lit(0).cast("long").alias("_place"),
     )
-    placed = placed.withColumn("_order", F.xxhash64(F.lit("order"), id, text)).withColumn("_place", F.lit(0).cast("long"))
 
     def shuffled(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
         # Rows arrive in any order: sorting first makes the shuffle the same in every run.
