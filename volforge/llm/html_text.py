@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas, discounted by the share of its text that is links, and passes
 them to the elements around it. The element with most points holds the article; neighbours that score well, or read
-like part of it, are kept with it. Menus, adverts, forms and the like earn nothing and are never kept.
+like part of it, are kept with it. Menus, forms and the like are never kept. Elements whose class, id or role names page
+furniture are left out too, unless they hold most of the page's points: then they are wrappers around the article.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ FURNITURE = re.compile(
     r"(?:site|page)-header|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])|^header$"
 )
 
+#: Furniture that can hold more text than the article before it.
+DISCUSSION = re.compile(r"(?<![a-z])(comments?|comment-?list|disqus|repl(?:y|ies)|respond)(?![a-z])")
 
 #: A comment, declaration or tag: slash, name and attributes. A tag without an end reaches to the page's end.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+(?=>)|[^>]*)(?:>|\Z)""", re.DOTALL)
@@ -60,6 +63,7 @@ class PageTree:
 
     def __init__(self, html: str) -> None:
         self.parents, self.tags, self.dropped = [-1], [""], [False]
+        self.furniture: dict[int, bool] = {}  # elements named as furniture, and whether as a discussion
         self.open = [0]
         self.links = 0
         self.text: list[str] = []
@@ -114,8 +118,10 @@ class PageTree:
         if not drop and tag == "header":
             drop = not any(self.tags[i] in ("article", "main") for i in self.open)
         if attributes and not drop and tag not in OUTER:
-            found = ATTRIBUTE.findall(attributes)
-            drop = any(name.lower() == "hidden" or FURNITURE.search(value.strip("\"'").lower().replace("_", "-")) for name, value in found)
+            found = [(name.lower(), value.strip("\"'").lower().replace("_", "-")) for name, value in ATTRIBUTE.findall(attributes)]
+            drop = any(name == "hidden" for name, _ in found)
+            if not drop and any(FURNITURE.search(value) for _, value in found):
+                self.furniture[len(self.tags)] = any(DISCUSSION.search(value) for _, value in found)
         self.parents.append(around)
         self.tags.append(tag)
         self.dropped.append(drop)
@@ -138,17 +144,64 @@ class PageTree:
                 self.link_chars += len(data)
 
 
+def earned(tree: PageTree, element: int, text: str, linked: float) -> float:
+    """Points of a block of text; headings earn none."""
+    return 0.0 if tree.tags[element] in HEADINGS else (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+
+
+def drop_furniture(tree: PageTree) -> None:
+    """Leave out the blocks in furniture, but not in wrappers that hold most of the page's points.
+
+    An element is no wrapper if the article stands elsewhere: text outside furniture that earns at least a tenth of the
+    element's points, in an article element or, for a discussion, anywhere before it.
+    If nothing else on the page earns points, only discussions are left out.
+    """
+    if not tree.furniture:
+        return
+    size = len(tree.tags)
+
+    def inside(roots: set[int]) -> list[bool]:
+        found = [False] * size
+        for i in range(1, size):  # parents come first
+            found[i] = i in roots or found[tree.parents[i]]
+        return found
+
+    in_furniture = inside(set(tree.furniture))
+    in_article = inside({i for i, tag in enumerate(tree.tags) if tag in ("article", "main")})
+    for discussions in (True, False):
+        points = [0.0] * size
+        before = [0.0] * (size + 1)
+        article = 0.0
+        for element, text, linked in tree.blocks:
+            value = earned(tree, element, text, linked)
+            points[element] += value
+            if not in_furniture[element]:
+                before[element + 1] += value
+                article += value * in_article[element]
+        for i in range(size - 1, 0, -1):
+            points[tree.parents[i]] += points[i]
+        for i in range(size):
+            before[i + 1] += before[i]
+        left_out = inside({
+            i for i, discussion in tree.furniture.items()
+            if discussion == discussions and (2 * points[i] <= points[0] or 10 * max(article, before[i] * discussion) >= points[i])
+        })
+        blocks = [block for block in tree.blocks if not left_out[block[0]]]
+        if discussions or any(earned(tree, *block) for block in blocks):
+            tree.blocks = blocks
+
+
 def best_element(tree: PageTree) -> tuple[int, dict[int, float]]:
     """The element with most points, and the points of all."""
     points: dict[int, float] = {}
     for element, text, linked in tree.blocks:
         if tree.tags[element] in HEADINGS:
             continue
-        earned = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
+        value = earned(tree, element, text, linked)
         holder = tree.parents[element] if tree.tags[element] in ("p", "pre", "li", "td", "blockquote") else element
         share = 1.0
         while holder > 0 and share > 0.1:
-            points[holder] = points.get(holder, 0.0) + earned * share
+            points[holder] = points.get(holder, 0.0) + value * share
             holder, share = tree.parents[holder], share / 2
     return max(points, key=lambda i: (points[i], -i), default=0), points
 
@@ -156,6 +209,7 @@ def best_element(tree: PageTree) -> tuple[int, dict[int, float]]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one to a line; empty if the page has no text of its own."""
     tree = PageTree(html)
+    drop_furniture(tree)
     best, points = best_element(tree)
     up = best
     while up > 0:  # an article element holds all of the article
