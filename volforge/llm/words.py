@@ -98,3 +98,18 @@ def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     offsets = np.zeros(len(parts) + 1, np.int32)
     np.cumsum([len(x) for x in parts], out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts) if parts else np.zeros(0), kind))
+
+
+def word_lists(text: bytes, table: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in order, a list for each part of about ``BLOCK`` bytes that has any.
+
+    ``table`` maps every byte to itself, to another letter or, between words, to a space.
+    """
+    text, start = text.translate(table), 0
+    while start < len(text):
+        end = text.find(b" ", start + BLOCK)
+        end = end if end >= 0 else len(text)
+        words = text[start:end].split()
+        if words:
+            yield words
+        start = end
