@@ -55,7 +55,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from totals()
 
     found = docs.select("text", *GROUP).mapInArrow(counted, "lang string, source string, term string, n long, docs long")
-    return found.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by language and term at once, rows stay where they are for this sum and for those over all sources.
+    return found.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(n: Column | str, total: str, terms: str = "terms") -> Column:
