@@ -59,6 +59,9 @@ REACH = 32
 #: Chance of a span to be personal data before any vote.
 PRIOR = 0.25
 
+#: Votes against, none and for that are presumed before counting, in spans that are not personal and in those that are.
+PRESUMED = np.array([[8.0, 1.0, 1.0], [1.0, 1.0, 8.0]])
+
 LABELERS = ["form", "word_list", "context", "surroundings"]
 CONTEXT_SLOTS = 64
 
@@ -137,14 +140,13 @@ def votes(text: bytes, kind: int, start: int, end: int) -> list[int]:
 
 
 def traits(text: bytes, kind: int, start: int, end: int) -> list[int]:
-    """Places of the ones in the vector that the classifier sees besides the votes: kind, length, digits, word before."""
+    """Places of the ones in the vector that the classifier sees besides the votes: kind, length, share of digits, word before."""
     word = re.search(rb"([A-Za-z\x80-\xFF]+)[^A-Za-z\x80-\xFF]*$", text[max(0, start - REACH) : start])
-    length = min(7, (end - start) // 6)
     share = 4 * len(digits_of(text[start:end])) // max(1, end - start)
-    return [kind, 10 + length, 20 + share, 30 + crc32(word[1].lower() if word else b"") % CONTEXT_SLOTS]
+    return [kind, 9 + min(7, (end - start) // 6), 17 + share, 22 + crc32(word[1].lower() if word else b"") % CONTEXT_SLOTS]
 
 
-TRAITS = 30 + CONTEXT_SLOTS
+TRAITS = 22 + CONTEXT_SLOTS
 
 
 def found_spans(texts: pa.Array) -> pa.Array:
@@ -162,23 +164,26 @@ def found_spans(texts: pa.Array) -> pa.Array:
     return pa.array(rows, SPAN_TYPE)
 
 
-def learn_reliabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
-    """Probability of personal data for each distinct pattern of votes, given with its number of spans.
+def learn_reliabilities(patterns: list[tuple[tuple[int, ...], bool, int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
+    """Probability of personal data for each distinct pattern of votes.
 
-    Two classes are fitted by expectation maximisation, starting from the majority of the votes. Each labeler has a
+    ``patterns`` are votes, whether a strict pattern found the spans, and their number. What strict patterns found is
+    personal; the rest is fitted by expectation maximisation, starting from the majority of the votes. Each labeler has a
     chance of voting each way in either class. A vote never counts against its own meaning, and abstaining says nothing.
     """
-    cast = np.array([p for p, _ in patterns]) + 1
-    times = np.array([n for _, n in patterns], float)
-    personal = 1 / (1 + np.exp(-2.0 * (cast - 1).sum(axis=1)))
+    cast = np.array([p for p, _, _ in patterns]) + 1
+    strict = np.array([s for _, s, _ in patterns])
+    times = np.array([n for _, _, n in patterns], float)
+    likely = 1 / (1 + np.exp(-2.0 * (cast - 1).sum(axis=1)))
     for _ in range(rounds):
+        personal = np.where(strict, 1.0, likely)
         weights = times * np.stack([1 - personal, personal])
-        chance = np.stack([(weights @ (cast == v) + 1) / (weights.sum(axis=1, keepdims=True) + 3) for v in range(3)])
+        chance = np.stack([(weights @ (cast == v) + PRESUMED[:, v, None]) / (weights.sum(axis=1, keepdims=True) + PRESUMED.sum(axis=1, keepdims=True)) for v in range(3)])
         effect = np.log(chance[:, 1] / chance[:, 0])
         effect[0], effect[1], effect[2] = np.minimum(effect[0], 0), 0, np.maximum(effect[2], 0)
         scores = np.log(PRIOR / (1 - PRIOR)) + effect[cast, np.arange(cast.shape[1])].sum(axis=1)
-        personal = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-    return {pattern: float(p) for (pattern, _), p in zip(patterns, personal)}
+        likely = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+    return {pattern: float(p) for (pattern, strict, _), p in zip(patterns, likely) if not strict}
 
 
 def encoded(cast: list[list[int]], marks: list[list[int]]) -> np.ndarray:
@@ -192,12 +197,12 @@ def encoded(cast: list[list[int]], marks: list[list[int]]) -> np.ndarray:
     return rows
 
 
-def train_classifier(features: np.ndarray, targets: np.ndarray, rounds: int = 300) -> np.ndarray:
+def train_classifier(features: np.ndarray, targets: np.ndarray, rounds: int = 500) -> np.ndarray:
     """Weights of a logistic regression on probabilities, by gradient descent with a little shrinkage."""
     weights = np.zeros(features.shape[1])
     for _ in range(rounds):
         predicted = 1 / (1 + np.exp(-features @ weights))
-        weights -= 0.5 * (features.T @ (predicted - targets) / len(targets) + 1e-4 * weights)
+        weights -= 0.5 * (features.T @ (predicted - targets) / len(targets) + 0.002 * weights)
     return weights
 
 
@@ -205,19 +210,20 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """One row per document: its id and ``spans``, the personal data in its text, by kind and place.
 
     A span has a ``kind``, a ``start`` and an ``end`` (exclusive) in code points. What the strict patterns find always
-    stays; further spans need a probability of ``least`` from the classifier. Reliabilities come from the votes on all
-    spans; the classifier is trained on about ``training_spans`` of them, drawn by hash. Null and empty texts have no
+    stays; further spans need a probability of ``least`` both from the votes and from the classifier. Reliabilities come from the votes on all
+    spans; the classifier is trained on about ``training_spans`` of the further ones, drawn by hash. Null and empty texts have no
     spans; rows with the same id count each; other columns are left out.
     """
     found = stored(docs.select(F.col(id).alias("_id"), F.arrow_udf(found_spans, SPANS)(text).alias("spans")), "personal-spans")
     each = found.select("_id", F.explode("spans").alias("s")).select("_id", "s.*")
-    patterns = [(tuple(r["votes"]), r["n"]) for r in each.groupBy("votes").agg(F.count("*").alias("n")).orderBy("votes").collect()]
-    total = sum(n for _, n in patterns)
-    weights = None
+    each = each.withColumn("strict", F.col("kind").isin(STRICT))
+    patterns = [(tuple(r["votes"]), r["strict"], r["n"]) for r in each.groupBy("votes", "strict").agg(F.count("*").alias("n")).orderBy("votes", "strict").collect()]
+    total = sum(n for _, strict, n in patterns if not strict)
+    weights, probability = None, {}
     if total:
         probability = learn_reliabilities(patterns)
         drawn = F.pmod(F.xxhash64("_id", "kind", "start"), F.lit(1 << 30)) < int(2**30 * min(1.0, training_spans / total))
-        sample = each.where(drawn).orderBy("_id", "kind", "start").select("votes", "traits").collect()
+        sample = each.where(~F.col("strict") & drawn).orderBy("_id", "kind", "start").select("votes", "traits").collect()
         if sample:
             weights = train_classifier(encoded([r["votes"] for r in sample], [r["traits"] for r in sample]), np.array([probability[tuple(r["votes"])] for r in sample]))
 
@@ -228,7 +234,7 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
             further = [s for s in spans if s["kind"] in FURTHER]
             if further and weights is not None:
                 odds = encoded([s["votes"] for s in further], [s["traits"] for s in further]) @ weights
-                further = [s for s, x in zip(further, odds) if 1 / (1 + np.exp(-x)) >= least]
+                further = [s for s, x in zip(further, odds) if min(probability[tuple(s["votes"])], 1 / (1 + np.exp(-x))) >= least]
             out.append([{k: s[k] for k in ("kind", "start", "end")} for s in [*(s for s in spans if s["kind"] in STRICT), *further]])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
