@@ -8,6 +8,7 @@ import zipfile
 import pytest
 
 from volforge.operators.merge import read_archive
+from volforge.sinks.snapshots import ResultTables
 from volforge.plans import landing as P
 from volforge.streaming import quotes as streams
 
@@ -213,8 +214,8 @@ def test_refresh_merges_the_drop_and_updates_its_months_only(spark, scratch):
     out = f"{scratch}/kept"
     for _ in range(2):
         got = P.refresh_surfaces_from_drop(spark, scratch, out).collect()
-        stored = spark.read.parquet(f"{out}/surfaces").collect()
-        for rows in (got, stored):
-            assert sorted((r.period, round(r.vol, 9), r.quotes, r.refreshed) for r in rows) == want
+        stored = ResultTables(spark, f"{out}/results").read("surfaces").collect()
+        assert sorted((r.period, round(r.vol, 9), r.quotes, r.refreshed) for r in got) == want
+        assert sorted((r.period, round(r.vol, 9), r.quotes) for r in stored) == [w[:3] for w in want]
         merged = read_archive(spark, f"{out}/archive").collect()
         assert sorted((r.file_id, r.mid) for r in merged) == [(1, "0.2"), (1, "0.3"), (2, "0.5"), (3, "0.8")]

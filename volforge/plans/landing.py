@@ -14,11 +14,12 @@ from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
 from volforge.operators.clean import clean_quotes, csv_file_quotes
-from volforge.operators.merge import merge_by_file, merge_into_table
+from volforge.operators.ledger import CELL, file_cells, refresh_surfaces
+from volforge.operators.merge import create_archive, last_digests, merge_by_file, merge_files, merge_into_table, remove_files
 from volforge.operators.quality import quality_counts
 from volforge.plans.archive import DEFAULT_CURVE
-from volforge.session import read_if_written
-from volforge.sinks.tables import write_partitioned
+from volforge.session import read_if_written, stored_once, work_dir
+from volforge.sinks.snapshots import ResultTables, everything
 from volforge.sources import landing as L
 from volforge.sources.archive import file_facts, read_files, read_quotes
 
@@ -141,11 +142,12 @@ def landing_quote_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _landing_clean(rows: DataFrame) -> DataFrame:
-    """Clean ingested landing rows as archive quotes are cleaned."""
+def _landing_clean(rows: DataFrame, *kept: str) -> DataFrame:
+    """Clean ingested landing rows as archive quotes are cleaned; further columns can be ``kept``."""
     curve_date = C.parse_date("curve_date")
     date = F.when(F.col("has_date"), C.parse_date("date")).otherwise(curve_date)
     return rows.select(
+        *kept,
         C.utrim("basis").alias("basis"),
         C.parse_mid("mid").alias("mid"),
         date.alias("date"),
@@ -206,36 +208,95 @@ def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str |
     return merge_into_table(spark, out, source, initial=target)
 
 
+def _archived_surface_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes, facts = read_quotes(spark, tables_dir), file_facts(read_files(spark, tables_dir))
+    return V.surface_rows(clean_quotes(csv_file_quotes(quotes, facts), facts))
+
+
+def _archive_with_cells(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """The archive at ``root``, started from the archived quotes unless it exists, with its surface cells by file."""
+    rows = read_quotes(spark, tables_dir).select("file_id", F.lit(None).cast("string").alias("member"), *L.INGEST_COLUMNS[2:])
+    create_archive(spark, root, rows, cells=file_cells(_archived_surface_rows(spark, tables_dir)))
+
+
+def _merge_decoded(spark: SparkSession, root: str, landed: DataFrame) -> None:
+    """Merge decoded landing rows and their surface cells into the archive at ``root``."""
+    cells = V.surface_rows(_landing_clean(landed, "file_id"))
+    merge_files(spark, root, landed.select(*L.INGEST_COLUMNS), cells=file_cells(cells))
+
+
 def refresh_surfaces_from_drop(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Monthly surface cells of every curve after a drop joined the archive, marking the refreshed surfaces.
 
     A cell is the mean over all its quotes of archive and drop together; archived
     rows of a file that the drop brings again no longer count. With ``out`` the
-    merged archive is kept in ``out/archive`` and the cells in ``out/surfaces``,
-    a folder per month, of which only the months that the drop touches are
-    rewritten.
+    merged archive is kept in ``out/archive`` and the cells in ``out/results``:
+    further drops add to both, and only the months they touch are summed up again.
     """
-    quotes, facts = read_quotes(spark, tables_dir), file_facts(read_files(spark, tables_dir))
-    landed = L.landing_rows(L.read_landing(spark, tables_dir))
-    ids = L.ingest_rows(landed).select("file_id").distinct()
-    cleaned = V.surface_rows(clean_quotes(csv_file_quotes(quotes, facts), facts))
-    columns = ["basis", "date", "moneyness", "mid"]
-    kept = cleaned.join(ids, "file_id", "left_anti").select(*columns, F.lit(False).alias("landed"))
-    new = V.surface_rows(_landing_clean(L.usable_rows(landed))).select(*columns, F.lit(True).alias("landed"))
-    cells = (
-        kept.unionByName(new)
-        .groupBy("basis", C.year_month_text("date").alias("period"), "date", "moneyness")
-        .agg(F.avg("mid").alias("vol"), F.count("*").alias("quotes"), F.max("landed").alias("landed"))
-    )
-    refreshed = F.max("landed").over(Window.partitionBy("basis", "period")).alias("refreshed")
-    cells = cells.select("basis", "period", "date", "moneyness", "vol", "quotes", refreshed)
+    landed = L.usable_rows(L.landing_rows(L.read_landing(spark, tables_dir)))
     if out:
-        merge_landing_into_archive(spark, tables_dir, f"{out}/archive")
-        changed = cells
-        if read_if_written(spark, f"{out}/surfaces") is not None:
-            replaced = cleaned.join(ids, "file_id", "left_semi")
-            dates = new.select("date").unionByName(replaced.select("date"))
-            months = dates.select(C.year_month_text("date").alias("period")).distinct()
-            changed = cells.join(months, "period", "left_semi")
-        write_partitioned(changed, f"{out}/surfaces", ["period"], bounded=True)
-    return cells
+        landed = stored_once(landed, "decoded-drop")
+        _archive_with_cells(spark, tables_dir, f"{out}/archive")
+        _merge_decoded(spark, f"{out}/archive", landed)
+        tables = ResultTables(spark, f"{out}/results")
+        refresh_surfaces(spark, f"{out}/archive", tables)
+        cells = tables.read("surfaces")
+    new = V.surface_rows(_landing_clean(landed))
+    if not out:
+        columns = ["basis", "date", "moneyness", "mid"]
+        kept = _archived_surface_rows(spark, tables_dir).join(landed.select("file_id").distinct(), "file_id", "left_anti")
+        cells = V.monthly_cells(kept.select(*columns).unionByName(new.select(*columns)))
+    surfaces = new.select(F.col("basis").alias("b"), C.year_month_text("date").alias("p"), F.lit(True).alias("landed")).distinct()
+    marked = cells.join(surfaces, F.col("basis").eqNullSafe(F.col("b")) & (F.col("period") == F.col("p")), "left")
+    return marked.select("basis", "period", "date", "moneyness", "vol", "quotes", F.coalesce("landed", F.lit(False)).alias("refreshed"))
+
+
+def surface_change_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the dropped files day by day and log every surface cell that each day's drop changed.
+
+    A drop is all files with the same UTC day of arrival. The archive is kept in ``out/archive``, its surfaces and the
+    log in ``out/results``. Days that were merged before change nothing. Without ``out`` a work folder is used.
+    """
+    out = out or work_dir(spark, "surface-changes")
+    landing = L.read_landing(spark, tables_dir)
+    day = F.to_date(F.to_utc_timestamp("modified_at", F.current_timezone())).alias("day")
+    landed = stored_once(L.usable_rows(L.landing_rows(landing)).join(landing.select("file_id", day), "file_id"), "decoded-drops")
+    tables = ResultTables(spark, f"{out}/results")
+    _archive_with_cells(spark, tables_dir, f"{out}/archive")
+    refresh_surfaces(spark, f"{out}/archive", tables)
+    for row in landed.select("day").distinct().orderBy("day").collect():
+        _merge_decoded(spark, f"{out}/archive", landed.where(F.col("day").eqNullSafe(F.lit(row["day"]))).drop("day"))
+        refresh_surfaces(spark, f"{out}/archive", tables, str(row["day"]))
+    columns = [*CELL, "old_vol", "old_quotes", "vol", "quotes"]
+    if "changes" not in tables.tables:
+        return tables.read("surfaces").limit(0).select(F.lit(None).cast("date").alias("drop_date"), *CELL, F.col("vol").alias("old_vol"), F.col("quotes").alias("old_quotes"), "vol", "quotes")
+    return tables.read("changes").select(F.col("change").cast("date").alias("drop_date"), *columns)
+
+
+def remove_resent_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Take repeated files out of the archive and correct its surfaces: every monthly cell as it was and as it is.
+
+    Listed '.csv' files are copies of each other if they hold the same lines and all or none have a ``date`` column.
+    The one with the smallest id stays. The archive without the others is kept in ``out/archive``, the corrected surfaces
+    and the list of removed files in ``out/results``. Without ``out`` a work folder is used.
+    """
+    out = out or work_dir(spark, "single-files")
+    archive = f"{out}/archive"
+    facts = file_facts(read_files(spark, tables_dir)).where("csv").select("file_id", "path", "has_date")
+    _archive_with_cells(spark, tables_dir, archive)
+    tables = ResultTables(spark, f"{out}/results")
+    refresh_surfaces(spark, archive, tables)
+    files = last_digests(spark, archive).where("lines > 0").join(facts, "file_id")
+    first = F.min("file_id").over(Window.partitionBy("lines", "low", "high", "has_date"))
+    copies = stored_once(files.withColumn("repeats", first).where("file_id <> repeats"), "repeated-files")
+    if "removed" not in tables.tables or not copies.isEmpty():
+        # The surfaces as they were are kept, so that a later run still shows what the removal changed.
+        tables.replace("before", tables.read("surfaces"), ["period"], everything)
+        tables.replace("removed", copies.select("file_id", "path", F.col("lines").alias("rows"), "repeats"), [], everything)
+        tables.publish()
+    remove_files(spark, archive, tables.read("removed"))
+    refresh_surfaces(spark, archive, tables)
+    now = tables.read("surfaces")
+    was = tables.read("before").select(*[F.col(c).alias(f"_{c}") for c in CELL], F.col("vol").alias("old_vol"), F.col("quotes").alias("old_quotes"))
+    same = [now[c].eqNullSafe(was[f"_{c}"]) for c in CELL]
+    return now.join(was, same).select(*CELL, "vol", "quotes", "old_vol", (F.col("old_quotes") - F.col("quotes")).alias("removed"))

@@ -41,3 +41,10 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once, written to the work folder and read from there by all later steps."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
