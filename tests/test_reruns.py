@@ -12,6 +12,7 @@ from volforge.operators.series import add_rolling
 from volforge.plans import archive
 from volforge.plans import landing as P
 from volforge.sinks import tables as K
+from volforge.sinks.snapshots import ResultTables
 from volforge.streaming import quotes as streams
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -34,15 +35,24 @@ def drop(spark, folder: str, files: list[tuple[str, bytes]]) -> str:
 
 def test_a_month_run_again_keeps_the_other_months(spark, scratch):
     archive.extract_strikes(spark, TABLES, out=scratch)
-    whole = spark.read.parquet(f"{scratch}/yearly").count()
+    yearly = lambda: ResultTables(spark, scratch).read("yearly").count()
+    whole = yearly()
     archive.extract_strikes(spark, TABLES, month="03", out=scratch)
-    assert spark.read.parquet(f"{scratch}/yearly").count() == whole == K.read_monthly(spark, f"{scratch}/monthly").count() > 0
+    assert yearly() == whole == K.read_monthly(spark, scratch).count() > 0
+
+
+def test_a_month_run_again_without_rows_disappears(spark, scratch):
+    archive.extract_strikes(spark, TABLES, out=scratch)
+    before = K.read_monthly(spark, scratch).where("month <> '03'").count()
+    assert K.read_monthly(spark, scratch).count() > before
+    assert archive.extract_strikes(spark, TABLES, month="03", strikes=["ATM + $9.00"], out=scratch).count() == 0
+    assert K.read_monthly(spark, scratch).count() == K.read_yearly(spark, scratch, 2024).count() == before > 0
 
 
 def test_yearly_tables_of_other_curves_stay(spark, scratch):
     for curve in ("CENTRAL HUB", "GULF POOL"):
         archive.extract_quotes(spark, TABLES, curves=[curve], start=None, end=None, out=scratch)
-    stored = lambda table: sorted(map(tuple, spark.read.parquet(f"{scratch}/{table}").groupBy("basis").count().collect()))
+    stored = lambda table: sorted(map(tuple, ResultTables(spark, scratch).read(table).groupBy("basis").count().collect()))
     assert stored("yearly") == stored("monthly")
     assert len(stored("yearly")) > 1
 

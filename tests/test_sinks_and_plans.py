@@ -1,13 +1,17 @@
 """Written outputs (partitions, reruns, names) and properties of the physical plans."""
 
+import glob
+import gzip
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from volforge.operators import surface as V
 from volforge.plans import archive
 from volforge.sinks import tables as K
+from volforge.sinks.snapshots import ResultTables
 from volforge.streaming import quotes as streams
 
 
@@ -18,13 +22,13 @@ def folders(path):
 def test_strike_extract_writes_months_year_and_counts(spark, scratch):
     tables = data_dir("sf0.01")
     out = f"{scratch}/extract"
-    df = archive.extract_strikes(spark, tables, out=out)
+    df = archive.extract_strikes(spark, tables)
+    assert sorted(map(str, archive.extract_strikes(spark, tables, out=out).collect())) == sorted(map(str, df.collect()))
     months = sorted(r.month for r in df.select("month").distinct().collect())
-    assert folders(f"{out}/monthly") == ["year=2024"]
-    assert folders(f"{out}/monthly/year=2024") == [f"month={m}" for m in months]
-    yearly = spark.read.parquet(f"{out}/yearly")
-    assert yearly.count() == df.count()
-    counts = spark.read.parquet(f"{out}/files").first()
+    stored = ResultTables(spark, out)
+    assert sorted(values for _, values in stored.tables["monthly"].parts) == [("2024", m) for m in months]
+    assert stored.read("yearly").count() == df.count()
+    counts = stored.read("files").first()
     assert counts.files_used == df.select("file_id").distinct().count()
     assert counts.files_found >= counts.files_used
 
@@ -33,21 +37,35 @@ def test_rerunning_one_month_replaces_only_that_month(spark, scratch):
     tables = data_dir("sf0.01")
     out = f"{scratch}/extract"
     archive.extract_strikes(spark, tables, out=out)
-    before = {r.month: r.n for r in spark.read.parquet(f"{out}/monthly").groupBy("month").agg(F.count("*").alias("n")).collect()}
+    runs = lambda: {values[-1]: run for run, values in ResultTables(spark, out).tables["monthly"].parts}
+    sizes = lambda: {r.month: r.n for r in K.read_monthly(spark, out).groupBy("month").agg(F.count("*").alias("n")).collect()}
+    before, first = sizes(), runs()
     archive.extract_strikes(spark, tables, month="3", out=out)
-    after = {r.month: r.n for r in spark.read.parquet(f"{out}/monthly").groupBy("month").agg(F.count("*").alias("n")).collect()}
-    assert after == before
+    assert sizes() == before
+    assert {month for month, run in runs().items() if run != first[month]} == {"03"}
 
 
-def test_surface_tables_are_wide_per_curve_and_period(spark, scratch):
+def test_surface_tables_hold_only_their_levels(spark, scratch):
     tables = data_dir("sf0.01")
     out = f"{scratch}/surfaces"
     cells = archive.vol_surfaces(spark, tables, out=out)
-    assert folders(out) == ["basis=CENTRAL HUB"]
-    kinds = folders(f"{out}/basis=CENTRAL HUB")
-    assert kinds == ["period_kind=month", "period_kind=year"]
-    periods = {r.period for r in cells.where("period_kind = 'month'").select("period").distinct().collect()}
-    assert set(d.split("=")[1] for d in folders(f"{out}/basis=CENTRAL HUB/period_kind=month")) == periods
+    columns = ["basis", "period_kind", "period", "date", "moneyness", "vol"]
+    assert sorted(map(tuple, K.read_surface_tables(spark, out).select(columns).collect())) == sorted(map(tuple, cells.select(columns).collect()))
+    stored = ResultTables(spark, out)
+    levels = {(r.period_kind, r.period): r.levels for r in V.surface_levels(cells).collect()}
+    for run, (basis, kind, period) in stored.tables["surfaces"].parts:
+        (file,) = glob.glob(f"{out}/surfaces/run={run}/basis={basis}/period_kind={kind}/period={period}/*.gz")
+        lines = gzip.open(file, "rt").read().splitlines()
+        assert lines[0].split(",") == ["date", *map(str, levels[kind, period])]
+        assert lines[1:] == sorted(lines[1:]) and all(any(column) for column in zip(*(line.split(",") for line in lines[1:])))
+
+
+def test_exported_surface_tables_and_their_list(spark, scratch):
+    tables = data_dir("sf0.001")
+    manifest = archive.surface_table_export(spark, tables, scratch).collect()
+    stored = K.read_surface_tables(spark, scratch).groupBy("basis", "period_kind", "period").agg(F.count_distinct("date").alias("rows"), F.count("*").alias("filled"))
+    assert {(r.basis, r.period_kind, r.period, r.rows, r.filled) for r in manifest} == set(map(tuple, stored.collect()))
+    assert any(r.name == "CENTRAL_HUB_2024_YEARLY_surface" and r.header[0] == "date" for r in manifest)
 
 
 def test_series_report_sheets_partitioned_by_curve_and_sheet(spark, scratch):
@@ -112,13 +130,12 @@ def test_aggregating_stream_restarts_to_the_same_result(spark, scratch):
     assert first == again and first
 
 
-def test_combining_months_reads_one_year_back_as_text(spark, scratch):
+def test_stored_months_are_read_back_as_text(spark, scratch):
     from volforge.operators.extract import month_buckets
 
     tables = data_dir("sf0.01")
-    out = f"{scratch}/extract"
-    df = archive.extract_strikes(spark, tables, out=out)
-    back = K.read_monthly(spark, f"{out}/monthly", year=2024)
+    df = archive.extract_strikes(spark, tables, out=scratch)
+    back = K.read_monthly(spark, scratch, year=2024)
     assert back.count() == df.count()
     assert {r.month for r in back.select("month").distinct().collect()} == {
         r.month for r in month_buckets(df).collect()

@@ -37,6 +37,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(**values: Column) -> Column:
+    """Columns of these names for ``select``, each computed once per row, however often later steps use them.
+
+    A value that only stands in a projection is computed again in every filter that the optimizer pushes below it. A
+    generator that makes one row from each stops that.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def utrim(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (``trim`` only strips spaces).
 

@@ -20,30 +20,32 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     """
     flags = facts.select("file_id", "has_date")
     q = quotes.join(flags, "file_id", "left")
-    # Each stage is its own projection, so every trimmed or parsed value is
-    # computed once and later stages refer to it by name.
     has_date = F.coalesce(F.col("has_date"), F.lit(False))
     trimmed = q.select(
         "file_id",
-        C.utrim("basis").alias("basis"),
-        C.utrim("type").alias("t_type"),
-        C.utrim("call_put").alias("t_cp"),
-        C.utrim("mid").alias("t_mid"),
-        C.utrim("curve_date").alias("t_cd"),
-        F.when(has_date, C.utrim("date")).alias("t_date"),
         has_date.alias("has_date"),
-        C.utrim("contract_month").alias("t_cm"),
+        C.computed_once(
+            basis=C.utrim("basis"),
+            type=C.norm_key("type"),
+            call_put=C.norm_key("call_put"),
+            mid_text=C.utrim("mid"),
+            curve_day=C.utrim("curve_date"),
+            own_day=F.when(has_date, C.utrim("date")),
+            contract_month=C.utrim_or_null("contract_month"),
+        ),
     )
     parsed = trimmed.select(
         "file_id",
-        "basis",
-        F.upper("t_type").alias("type"),
-        F.upper("t_cp").alias("call_put"),
-        C.parse_number(F.col("t_mid")).alias("number"),
-        C.parse_trimmed_date(F.col("t_cd")).alias("curve_date"),
-        C.parse_trimmed_date(F.col("t_date")).alias("own_date"),
         "has_date",
-        F.when(F.col("t_cm") != "", F.col("t_cm")).alias("contract_month"),
+        "basis",
+        "type",
+        "call_put",
+        C.computed_once(
+            number=C.parse_number(F.col("mid_text")),
+            curve_date=C.parse_trimmed_date(F.col("curve_day")),
+            own_date=C.parse_trimmed_date(F.col("own_day")),
+        ),
+        "contract_month",
     )
     dated = parsed.select(
         "file_id",
@@ -70,9 +72,22 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def csv_file_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
-    """Quote lines of listed files whose base name ends in '.csv'."""
-    return quotes.join(facts.where("csv").select("file_id"), "file_id", "left_semi")
+def surface_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Quotes of listed '.csv' files that can sit on a surface: with a date, a moneyness level and a mid.
+
+    The columns are as ``clean_quotes`` makes them. One join serves the file test and the choice of the date column, the
+    cheap tests come first, and each value is parsed once.
+    """
+    rows = quotes.join(facts.where("csv").select("file_id", "has_date"), "file_id")
+    levels = rows.select(
+        "file_id", "basis", "call_put", "contract_month", F.when(F.col("has_date"), F.col("date")).otherwise(F.col("curve_date")).alias("day"),
+        C.computed_once(moneyness=C.strike_to_moneyness(C.norm_key("type")), mid=C.parse_mid("mid")),
+    ).where("moneyness IS NOT NULL AND mid IS NOT NULL")
+    columns = ["file_id", "basis", "call_put", "contract_month", "moneyness", "mid"]
+    dated = levels.select(*columns, C.computed_once(day=C.utrim("day"))).select(*columns, C.computed_once(date=C.parse_trimmed_date(F.col("day"))))
+    return dated.where("date IS NOT NULL").select(
+        "file_id", C.utrim("basis").alias("basis"), C.norm_key("call_put").alias("call_put"), "mid", "date", "moneyness", C.utrim_or_null("contract_month").alias("contract_month")
+    )
 
 
 def usable_quotes(clean: DataFrame) -> DataFrame:

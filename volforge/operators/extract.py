@@ -67,19 +67,25 @@ def _files(quotes: DataFrame, facts: DataFrame, condition: str) -> DataFrame:
     return quotes.join(facts.where(condition).select("file_id"), "file_id", "left_semi")
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    """Quote lines whose Curve_Date is a date, parsed once."""
+    columns = ["file_id", "basis", "type", "call_put", "mid", "contract_month"]
+    trimmed = rows.select(*columns, C.computed_once(day=C.utrim("curve_date")))
+    return trimmed.select(*columns, C.computed_once(curve_date=C.parse_trimmed_date(F.col("day")))).where("curve_date IS NOT NULL")
+
+
 def strike_candidates(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     """Normalised lines of strike-extract files with a parseable Curve_Date."""
     rows = _files(quotes, facts, "csv AND strict_required")
-    curve_date = C.parse_date("curve_date")
-    typed = rows.select(
+    typed = _dated(rows).select(
         "file_id",
         C.utrim("basis").alias("basis"),
         C.norm_key("type").alias("type"),
         "call_put",
         "mid",
-        curve_date.alias("curve_date"),
+        "curve_date",
         "contract_month",
-    ).where(F.col("curve_date").isNotNull())
+    )
     return typed.select(
         *typed.columns,
         F.col("curve_date").alias("date"),
@@ -124,16 +130,15 @@ def quote_extract(
     The end bound is midnight of its day, so later times that day are excluded.
     """
     rows = _files(quotes, facts, "csv AND clean_required")
-    curve_date = C.parse_date("curve_date")
-    df = rows.select(
+    df = _dated(rows).select(
         "file_id",
         C.utrim("basis").alias("basis"),
         C.norm_key("type").alias("type"),
         C.norm_key("call_put").alias("call_put"),
         "mid",
-        curve_date.alias("curve_date"),
+        "curve_date",
         "contract_month",
-    ).where(F.col("curve_date").isNotNull())
+    )
     df = _match_curves(df, curves, F.upper("basis"))
     if type_ is not None:
         df = df.where(F.col("type") == type_.strip().upper())

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
-from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW, LADDER_LABELS
+from volforge.functions.ladder import CATALOG_YEARS, DEFAULT_STRIKES, DEFAULT_WINDOW, HIST_TYPE, LADDER_LABELS
 from volforge.operators import extract as X
 from volforge.operators import series as S
 from volforge.operators import surface as V
 from volforge.operators.clean import clean_quotes as clean_op
-from volforge.operators.clean import csv_file_quotes
-from volforge.session import work_dir
+from volforge.operators.clean import surface_quotes
+from volforge.session import stored_once, work_dir
 from volforge.sinks import tables as K
+from volforge.sinks.snapshots import ResultTables, everything
 from volforge.sources.archive import file_facts, read_files, read_quotes, read_table
 
 # Default curve and year of the single-curve jobs (an analysis run covers one
@@ -47,8 +48,7 @@ def clean_quotes(spark: SparkSession, tables_dir: str, out: str | None = None) -
 
 def surface_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned quotes of '.csv' files with date, moneyness and mid present."""
-    quotes, facts = _archive(spark, tables_dir)
-    return V.surface_rows(clean_op(csv_file_quotes(quotes, facts), facts))
+    return surface_quotes(*_archive(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- extracts
@@ -65,15 +65,13 @@ def extract_strikes(
 ) -> DataFrame:
     """Quotes of chosen curves and strikes for one year (optionally one month).
 
-    With ``out``: monthly partitions under ``out/monthly``, the yearly table
-    under ``out/yearly`` and the file counts under ``out/files``.
+    With ``out`` the folder keeps the tables ``monthly``, ``yearly`` and
+    ``files`` (file counts); a month or year that has no rows any more disappears.
     """
     quotes, facts = _archive(spark, tables_dir)
     df = X.strike_extract(quotes, facts, list(curves), year, month, strikes)
     if out:
-        K.write_monthly(df, f"{out}/monthly")
-        K.combine_months(df, f"{out}/monthly", f"{out}/yearly")
-        X.extract_file_counts(facts, df, "csv").write.mode("overwrite").parquet(f"{out}/files")
+        return K.write_extract(df, out, K.in_period(year, month), facts=facts)
     return df
 
 
@@ -83,7 +81,7 @@ def yearly_from_stored_months(spark: SparkSession, tables_dir: str, year=DEFAULT
     curves = [r["basis"] for r in read_table(spark, tables_dir, "curves").select("basis").collect()]
     rows = extract_strikes(spark, tables_dir, curves, year, out=out)
     extract_strikes(spark, tables_dir, curves, year, month, LADDER_LABELS, out=out)
-    return K.read_yearly(spark, f"{out}/yearly", year).select(*rows.columns)
+    return K.read_yearly(spark, out, year).select(*rows.columns)
 
 
 def extract_quotes(
@@ -102,8 +100,7 @@ def extract_quotes(
     quotes, facts = _archive(spark, tables_dir)
     df = X.quote_extract(quotes, facts, list(curves), year, type_, call_put, month, start, end)
     if out:
-        K.write_monthly(df, f"{out}/monthly", keys=["basis"])
-        K.combine_months(df, f"{out}/monthly", f"{out}/yearly", keys=["basis"])
+        return K.write_extract(df, out, K.in_period(year, month, curves, start, end), ["basis"])
     return df
 
 
@@ -118,9 +115,7 @@ def extract_ewma(
     quotes, facts = _archive(spark, tables_dir)
     df = X.ewma_extract(quotes, facts, [year], [curve])
     if out:
-        K.write_monthly(df, f"{out}/monthly")
-        K.combine_months(df, f"{out}/monthly", f"{out}/yearly")
-        X.extract_file_counts(facts, df, "csv").write.mode("overwrite").parquet(f"{out}/files")
+        return K.write_extract(df, out, K.in_period(year), facts=facts)
     return df
 
 
@@ -130,7 +125,7 @@ def extract_all_curves(spark: SparkSession, tables_dir: str, out: str | None = N
     curves = read_table(spark, tables_dir, "curves")
     df = X.strike_extract(quotes, facts, curves, None, None, DEFAULT_STRIKES)
     if out:
-        K.write_monthly(df, out, keys=["basis"])
+        return K.write_extract(df, out, everything, ["basis"])
     return df
 
 
@@ -140,7 +135,7 @@ def ewma_extract_all_curves(spark: SparkSession, tables_dir: str, out: str | Non
     curves = read_table(spark, tables_dir, "curves")
     df = X.ewma_extract(quotes, facts, CATALOG_YEARS, curves)
     if out:
-        K.write_monthly(df, out, keys=["basis"])
+        return K.write_extract(df, out, everything, ["basis"])
     return df
 
 
@@ -158,7 +153,7 @@ def vol_surfaces(
     """Monthly and yearly surfaces of one curve (exact, case-sensitive curve match)."""
     cells = V.surface_cells(_curve_cells(spark, tables_dir, curve))
     if out:
-        K.write_surface_tables(cells, out)
+        K.write_surface_tables(cells, out, lambda values: values[0] == curve)
     return cells.select(*V.SURFACE_COLUMNS)
 
 
@@ -236,10 +231,26 @@ def surface_wide(
     """Wide surface tables of one curve: a row per period and date, 13 fixed level columns."""
     cells = V.surface_cells(surface_input(spark, tables_dir).where(F.col("basis") == curve))
     if out:
-        K.write_surface_tables(cells, out)
+        K.write_surface_tables(cells, out, lambda values: values[0] == curve)
     return V.surface_wide(cells)
 
 
+def surface_table_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Export every surface as a compressed CSV table with only the levels it has, and list what was written.
+
+    The files and the list are the tables ``surfaces`` and ``manifest`` of the folder ``out``. A rerun replaces both in
+    one step, so that no surface is left that the archive no longer has.
+    """
+    out = out or work_dir(spark, "surface-tables")
+    cells = stored_once(surface_cells_for_all(spark, tables_dir).where("basis <> ''"), "surface-cells")
+    keys = ["basis", "period_kind", "period"]
+    levels = F.array_sort(F.collect_set("moneyness")).cast("array<string>")
+    manifest = cells.groupBy(*keys).agg(F.concat(F.array(F.lit("date")), levels).alias("header"), F.count_distinct("date").alias("rows"), F.count("*").alias("filled"))
+    manifest = manifest.select(*keys, C.surface_name("basis", "period_kind", "period").alias("name"), "header", "rows", "filled")
+    K.write_surface_tables(cells, out, manifest=manifest)
+    return ResultTables(spark, out).read("manifest")
+
+
 def surface_mesh(spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE) -> DataFrame:
     """Dense level-by-day grid of each of one curve's surface periods; holes are null."""
     cells = V.surface_cells(surface_input(spark, tables_dir).where(F.col("basis") == curve))
@@ -509,16 +520,25 @@ def full_analysis_run(
     month=None,
     strikes: Sequence[str] = DEFAULT_STRIKES,
     window: int = DEFAULT_WINDOW,
+    start: str | None = None,
+    end: str | None = None,
     out: str | None = None,
 ) -> DataFrame:
-    """Strike extract -> surfaces and EWMA extract -> series, one shared scan of the archive.
+    """Strike extract -> surfaces and EWMA extract -> series, from one scan of the archive.
 
-    Surfaces are computed from the strike extract (eight strikes, one year),
-    matching the curve exactly, so differently-cased rows drop there.
+    The scan keeps the curve's lines of the asked strikes and of the EWMA series; both extracts are made from those.
+    Month and range limit the quotes of both before any averaging. Surfaces match the curve exactly, so
+    differently-cased rows drop there. With ``out`` extracts, surfaces and series report are stored below it.
     """
     quotes, facts = _archive(spark, tables_dir)
-    strikes_x = X.strike_extract(quotes, facts, [curve], year, month, strikes)
-    ewma_x = X.ewma_extract(quotes, facts, [year], [curve], with_file_flags=True)
+    types = [HIST_TYPE, *(s.strip().upper() for s in strikes)]
+    asked = (F.upper(C.utrim("basis")) == curve.upper()) & C.norm_key("type").isin(types)
+    lines = stored_once(quotes.where(asked), "curve-lines")
+    within = F.lit(True) if month is None else C.month_text("date") == f"{int(month):02d}"
+    if start is not None and end is not None:
+        within &= F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    strikes_x = X.strike_extract(lines, facts, [curve], year, None, strikes).where(within)
+    ewma_x = X.ewma_extract(lines, facts, [year], [curve], with_file_flags=True).where(within)
     surf_rows = V.surface_rows(
         strikes_x.select(
             "basis",
@@ -530,9 +550,10 @@ def full_analysis_run(
     cells = V.surface_cells(surf_rows)
     report = S.series_report(S.ewma_cells(_numeric(ewma_x).withColumn("basis", F.lit(curve))), window=window)
     if out:
-        K.write_monthly(strikes_x, f"{out}/strike_extract")
-        K.write_monthly(ewma_x.drop("has_contract_month"), f"{out}/ewma_extract")
-        K.write_surface_tables(cells, f"{out}/surfaces")
+        covered = K.in_period(year, month, None, start, end)
+        K.write_extract(strikes_x, f"{out}/strike_extract", covered)
+        K.write_extract(ewma_x.drop("has_contract_month"), f"{out}/ewma_extract", covered)
+        K.write_surface_tables(cells, f"{out}/surfaces", lambda values: values[0] == curve)
         K.write_series_report(report, f"{out}/series", window)
     surf = cells.select(
         F.lit("surface").alias("output"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
-from volforge.operators.clean import clean_quotes, csv_file_quotes
+from volforge.operators.clean import surface_quotes
 from volforge.operators.ledger import CELL, file_cells, refresh_surfaces
 from volforge.operators.merge import create_archive, last_digests, merge_by_file, merge_files, merge_into_table, remove_files
 from volforge.operators.quality import quality_counts
@@ -209,8 +209,7 @@ def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str |
 
 
 def _archived_surface_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    quotes, facts = read_quotes(spark, tables_dir), file_facts(read_files(spark, tables_dir))
-    return V.surface_rows(clean_quotes(csv_file_quotes(quotes, facts), facts))
+    return surface_quotes(read_quotes(spark, tables_dir), file_facts(read_files(spark, tables_dir)))
 
 
 def _archive_with_cells(spark: SparkSession, tables_dir: str, root: str) -> None:

@@ -10,15 +10,14 @@ replaces only the partitions it writes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volforge.operators.extract import extract_file_counts
 from volforge.operators.series import report_sheets
-from volforge.operators.surface import surface_wide
+from volforge.sinks.snapshots import Chosen, ResultTables, Values, everything
 
 
 def write_partitioned(
@@ -61,51 +60,92 @@ def write_partitioned(
     return path
 
 
-def write_monthly(df: DataFrame, root: str, keys: Sequence[str] = ()) -> str:
-    """One partition per (keys,) year and month present."""
-    return write_partitioned(df, root, [*keys, "year", "month"])
+def write_extract(df: DataFrame, root: str, covered: Chosen, keys: Sequence[str] = (), facts: DataFrame | None = None) -> DataFrame:
+    """Store an extract by month, rebuild the yearly tables of its years, and return the extract's stored rows.
 
+    ``covered`` tells which partitions, given as their values of ``keys``, year and month, the run stands for: those
+    without rows disappear. The tables ``monthly``, ``yearly`` and, with ``facts``, the file counts ``files`` in the
+    folder ``root`` change in one step. Every row stands in its year once, and other months and curves stay.
+    """
+    tables = ResultTables(df.sparkSession, root)
+    months = lambda: set(tables.tables["monthly"].parts) if "monthly" in tables.tables else set()
+    before = months()
+    rows = tables.replace("monthly", df, [*keys, "year", "month"], covered)
+    years = {values[:-1] for _, values in before ^ months()}
+    changed = tables.read("monthly", lambda values: values[:-1] in years)
+    tables.replace("yearly", changed, [*keys, "year"], lambda values: values in years)
+    if facts is not None:
+        tables.replace("files", extract_file_counts(facts, rows, "csv"), [], everything)
+    tables.publish()
+    return rows
 
-def combine_months(df: DataFrame, monthly_root: str, root: str, keys: Sequence[str] = ()) -> str:
-    """Rebuild the yearly tables of the (keys and) years in ``df`` from all their stored months.
 
-    ``df`` is what was just written to ``monthly_root``. A run of one month so
-    keeps the other months, and every row stands in its year once.
-    """
-    parts = [*keys, "year"]
-    touched = df.select(*parts).distinct()
-    months = read_monthly(df.sparkSession, monthly_root)
-    same = reduce(and_, [months[c].eqNullSafe(touched[c]) for c in parts])
-    return write_partitioned(months.join(touched, same, "left_semi"), root, parts)
+def in_period(year: object = None, month: object = None, curves: Sequence[str] | None = None, start: object = None, end: object = None) -> Chosen:
+    """Which partitions, by (curve,) year and month, a run of these parameters stands for. A full range replaces the year."""
+    names = None if curves is None else {c.upper() for c in curves}
+    first, last = (f"{d}"[:7] for d in (start, end)) if start is not None and end is not None else (None, None)
 
+    def covered(values: Values) -> bool:
+        y, m = values[-2:]
+        return (
+            (names is None or (values[0] or "").upper() in names)
+            and (month is None or int(m or 0) == int(str(month)))
+            and (first <= f"{y}-{m}" <= last if first else year is None or int(y or 0) == int(str(year)))
+        )
 
-def read_monthly(spark: SparkSession, root: str, year=None) -> DataFrame:
-    """Reload monthly extract partitions in one read, optionally of one year.
+    return covered
+
+
+def read_monthly(spark: SparkSession, root: str, year: object = None) -> DataFrame:
+    """The stored months of an extract, optionally of one year."""
+    return ResultTables(spark, root).read("monthly", None if year is None else in_period(year))
 
-    Partition discovery reads 'year=2024/month=03' back as numbers; they are
-    turned back into text ('2024', '03'). The year test references partition
-    columns only, so it prunes the other years' folders.
-    """
-    df = spark.read.option("basePath", root).parquet(root)
-    df = df.withColumns(
-        {
-            "year": F.lpad(F.col("year").cast("string"), 4, "0"),
-            "month": F.lpad(F.col("month").cast("string"), 2, "0"),
-        }
-    )
-    return df if year is None else df.where(F.col("year") == f"{int(year):04d}")
 
+def read_yearly(spark: SparkSession, root: str, year: object) -> DataFrame:
+    """One year of the combined table."""
+    return ResultTables(spark, root).read("yearly", lambda values: values[-1] == f"{int(str(year)):04d}")
 
-def read_yearly(spark: SparkSession, root: str, year) -> DataFrame:
-    """One year of a combined table, with the year as text."""
-    df = spark.read.option("basePath", root).parquet(root)
-    return df.where(F.col("year") == int(year)).withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
 
+def surface_lines(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lines of one CSV table per surface: the levels it has as column heads, then a line per date.
 
-def write_surface_tables(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
-    """One wide table per curve and period: a row per date, a column per ladder level."""
-    wide = surface_wide(cells, keys)
-    return write_partitioned(wide, root, [*keys, "period_kind", "period"], bounded=True)
+    ``place`` is null for the first line and the date for the others. An empty value stands for a cell that is missing.
+    """
+    levels = cells.groupBy(*keys).agg(F.array_sort(F.collect_set("moneyness")).alias("levels"))
+    # At most one value for each level of the ladder comes together here.
+    dates = cells.groupBy(*keys, "date").agg(F.map_from_entries(F.collect_list(F.struct("moneyness", "vol"))).alias("vols"))
+    heads = levels.select(*keys, F.lit(None).cast("timestamp_ntz").alias("place"), F.concat(F.lit("date,"), F.array_join(F.col("levels").cast("array<string>"), ",")).alias("line"))
+    vols = F.array_join(F.transform("levels", lambda level: F.coalesce(F.try_element_at("vols", level).cast("string"), F.lit(""))), ",")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    lines = dates.alias("a").join(levels.alias("b"), same).select(*[f"a.{k}" for k in keys], F.col("date").alias("place"), F.concat_ws(",", F.col("date").cast("string"), vols).alias("line"))
+    return heads.unionByName(lines)
+
+
+def write_surface_tables(cells: DataFrame, root: str, covered: Chosen = everything, **beside: DataFrame) -> None:
+    """One compressed CSV file per curve and period, with a column for each moneyness level that it has, sorted by date.
+
+    The files are the table ``surfaces`` of the folder ``root``; further tables can be stored ``beside`` it. Surfaces that
+    are ``covered``, by curve, kind of period and period, and no longer exist disappear.
+    """
+    keys = ["basis", "period_kind", "period"]
+    tables = ResultTables(cells.sparkSession, root)
+    # A surface is bounded by calendar and ladder, so one task writes it whole and in order.
+    lines = surface_lines(cells, keys).repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_first("place")).drop("place")
+    tables.replace("surfaces", lines, keys, covered, clustered=True, fmt="text", compression="gzip")
+    for name, df in beside.items():
+        tables.replace(name, df, [], everything)
+    tables.publish()
+
+
+def read_surface_tables(spark: SparkSession, root: str, chosen: Chosen | None = None) -> DataFrame:
+    """The cells of stored surface tables, each file read by its own first line."""
+    keys = ["basis", "period_kind", "period"]
+    lines = ResultTables(spark, root).read("surfaces", chosen).select(*keys, F.split("line", ",").alias("cells"))
+    heads = lines.where(F.col("cells")[0] == "date").select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("cells").alias("heads"))
+    joined = lines.where(F.col("cells")[0] != "date").join(heads, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    pairs = F.explode(F.slice(F.arrays_zip("heads", "cells"), F.lit(2), F.size("cells") - 1))
+    found = joined.select(*keys, F.col("cells")[0].cast("timestamp_ntz").alias("date"), pairs.alias("pair")).where("pair.cells <> ''")
+    return found.select(*keys, "date", F.col("pair.heads").cast("double").alias("moneyness"), F.col("pair.cells").cast("double").alias("vol"))
 
 
 def write_surface_cells(cells: DataFrame, root: str, keys: Sequence[str] = ("basis",)) -> str:
