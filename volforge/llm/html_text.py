@@ -2,8 +2,8 @@
 
 Each paragraph earns points for its length and commas, discounted by the share of its text that is links, and passes
 them to the elements around it. The element with most points holds the article; neighbours that score well, or read
-like part of it, are kept with it. Menus, forms and the like are never kept. Elements whose class, id or role names page
-furniture are left out too, unless they hold most of the page's points: then they are wrappers around the article.
+like part of it, are kept with it. Menus and the like are never kept. Forms, and elements whose class, id or role names
+page furniture, are left out too, unless they hold most of the page's points: then they are wrappers around the article.
 """
 
 from __future__ import annotations
@@ -58,12 +58,17 @@ ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden)(?=[\s=>/]|\Z)(?:\
 RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
 
+#: Length from which a block of text in a form is no label or hint.
+PARAGRAPH_CHARS = 120
+
+
 class PageTree:
     """Blocks of text of a page with the elements that hold them; end tags may be missing or out of place."""
 
     def __init__(self, html: str) -> None:
         self.parents, self.tags, self.dropped = [-1], [""], [False]
         self.furniture: dict[int, bool] = {}  # elements named as furniture, and whether as a discussion
+        self.forms: set[int] = set()
         self.open = [0]
         self.links = 0
         self.text: list[str] = []
@@ -114,7 +119,9 @@ class PageTree:
         if tag in EMPTY:
             return
         around = self.open[-1]
-        drop = self.dropped[around] or tag in DROPPED
+        drop = self.dropped[around] or (tag in DROPPED and tag != "form")
+        if tag == "form" and not drop:
+            self.forms.add(len(self.tags))
         if not drop and tag == "header":
             drop = not any(self.tags[i] in ("article", "main") for i in self.open)
         if attributes and not drop and tag not in OUTER:
@@ -149,6 +156,25 @@ def earned(tree: PageTree, element: int, text: str, linked: float) -> float:
     return 0.0 if tree.tags[element] in HEADINGS else (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
 
 
+def drop_forms(tree: PageTree) -> None:
+    """Leave out the blocks in forms, but not in a form around the page: one with most of the points and a paragraph of text."""
+    if not tree.forms:
+        return
+    size = len(tree.tags)
+    points, longest = [0.0] * size, [0] * size
+    for element, text, linked in tree.blocks:
+        points[element] += earned(tree, element, text, linked)
+        longest[element] = max(longest[element], len(text) if linked < 0.5 else 0)
+    for i in range(size - 1, 0, -1):
+        points[tree.parents[i]] += points[i]
+        longest[tree.parents[i]] = max(longest[tree.parents[i]], longest[i])
+    left_out = [False] * size
+    for i in range(1, size):  # parents come first
+        small = i in tree.forms and (2 * points[i] <= points[0] or longest[i] < PARAGRAPH_CHARS)
+        left_out[i] = small or left_out[tree.parents[i]]
+    tree.blocks = [block for block in tree.blocks if not left_out[block[0]]]
+
+
 def drop_furniture(tree: PageTree) -> None:
     """Leave out the blocks in furniture, but not in wrappers that hold most of the page's points.
 
@@ -209,6 +235,7 @@ def best_element(tree: PageTree) -> tuple[int, dict[int, float]]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one to a line; empty if the page has no text of its own."""
     tree = PageTree(html)
+    drop_forms(tree)
     drop_furniture(tree)
     best, points = best_element(tree)
     up = best

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volforge.llm.tables import read, uniform
+from volforge.llm.tables import read, uniform, unused
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -38,27 +38,30 @@ def learn_dictionaries(
     lang: str = "lang",
     dictionary_bytes: int = 65536,
     snippet_chars: int = 512,
-    max_languages: int = 200,
+    all_bytes: int = 200 * 65536,
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language of the labelled rows, most frequent language first.
 
     The dictionaries hold ``dictionary_bytes`` each, cut from snippets at hash-chosen places of hash-chosen texts.
-    So the training sample is bounded by ``max_languages * dictionary_bytes``, and the driver receives about three
-    times that at most. Rows without text or language are left out; without any labelled row there is no dictionary.
+    If there are so many languages that this exceeds ``all_bytes``, they share those equally, a snippet each at least.
+    The driver receives about three times the training sample. Rows without text or language are left out; without any
+    labelled row there is no dictionary.
     """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     # Copies of a text are drawn together and count once, so the rate follows from the distinct texts.
     sizes = labelled.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
-    counts = {r["lang"]: r["texts"] for r in sizes.orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
+    counts = {r["lang"]: r["texts"] for r in sizes.orderBy(F.desc("n"), "lang").collect()}
     if not counts:
         return {}
+    dictionary_bytes = max(snippet_chars, min(dictionary_bytes, all_bytes // len(counts)))
     wanted = 2 * dictionary_bytes // snippet_chars + 8
-    rates = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, wanted / n))])
+    rates = labelled.sparkSession.createDataFrame([(name, min(1.0, wanted / n)) for name, n in counts.items()], "lang string, rate double")
     place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - snippet_chars, F.lit(0)) + 1)
     rows = (
-        labelled.where(uniform(F.col("text"), F.lit("sample")) < rates[F.col("lang")])
+        labelled.join(F.broadcast(rates), "lang")
+        .where(uniform(F.col("text"), F.lit("sample")) < F.col("rate"))
         .select("lang", F.substring("text", place.cast("int") + 1, F.lit(snippet_chars)).alias("snippet"))
         .distinct()
         .orderBy("lang", F.xxhash64("snippet"), "snippet")
@@ -86,7 +89,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Z
 def classify(text: str, languages: list[str], encoders: list[zstandard.ZstdCompressor]) -> tuple[str, float, float]:
     """Language, score and relative margin of one text; equal sizes go to the more frequent language."""
     words = letters_only(text)
-    if not languages or not words.strip():
+    if not languages or not any(map(str.isalpha, words)):  # number signs such as ² count as word characters
         return "und", 0.0, 0.0
     pieces = [words[i : i + PIECE].encode() for i in range(0, len(words), PIECE)]
     sizes = [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in encoders]
@@ -121,12 +124,16 @@ def predict_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
-    """Every row with ``lang_pred``, ``score``, ``margin`` and ``rejected`` (no letters, or a margin below the least)."""
+    """Every row with ``lang_pred``, ``score``, ``margin`` and ``rejected`` (no letters, or a margin below the least).
+
+    Existing columns of these names are replaced.
+    """
+    docs = docs.drop("lang_pred", "score", "margin", "rejected")
+    found = unused("language", docs)
     return (
-        docs.drop("lang_pred", "score", "margin", "rejected")
-        .withColumn("_language", predict_language(F.col("text"), dictionaries))
-        .select("*", "_language.*")
-        .drop("_language")
+        docs.withColumn(found, predict_language(F.col("text"), dictionaries))
+        .select("*", f"{found}.*")
+        .drop(found)
         .withColumn("rejected", (F.col("lang_pred") == "und") | (F.col("margin") < min_margin))
     )
 
@@ -151,5 +158,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     dictionaries = learn_dictionaries(docs)
     if not dictionaries:
         return docs
-    found = docs.withColumn("_language", predict_language(F.col("text"), dictionaries))
-    return found.where((F.col("_language.lang_pred") != "und") & (F.col("_language.margin") >= 0.005)).select(*docs.columns)
+    name = unused("language", docs)
+    found = docs.withColumn(name, predict_language(F.col("text"), dictionaries))
+    return found.where((F.col(f"{name}.lang_pred") != "und") & (F.col(f"{name}.margin") >= 0.005)).select(*docs.columns)

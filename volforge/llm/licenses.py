@@ -2,8 +2,9 @@
 
 A text bears a license if any 64 words in a row contain at least 85 % of a notice's distinct words; notices may be
 wrapped over several lines. Words are ordered by how rare they are in all documents. A block of words that reaches the
-threshold must hold one of a notice's rarest words (prefix filter) and enough of its words at all (length filter), so
-only the surroundings of rare words are compared in full and none is missed.
+threshold must hold one of a notice's rarest words (prefix filter), enough words at all (length filter), and behind its
+rarest common word enough words of the notice that come later in that order (positional filter). So only few blocks are
+compared in full and none is missed.
 """
 
 from __future__ import annotations
@@ -68,6 +69,14 @@ def word_counts(docs: DataFrame, text: str, vocabulary: np.ndarray) -> dict[int,
     return {int(vocabulary[r["word"]]): r["n"] for r in rows}
 
 
+def most_common(words: np.ndarray, ordered: np.ndarray) -> int:
+    """Most distinct words that a block can share with a notice, from the place of their rarest common word in the order."""
+    by_value = np.argsort(ordered)
+    ranks = by_value[np.searchsorted(ordered, words, sorter=by_value)]
+    rarest = ranks.min()
+    return 1 + min(len(ordered) - 1 - int(rarest), len(np.unique(ranks[ranks > rarest])))
+
+
 def occurrences(places: list[int], words: list[int], least: int) -> Iterator[tuple[int, int]]:
     """First word and number of distinct words of each notice found, from the places of a notice's words in a text.
 
@@ -103,7 +112,7 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     """Every row with a struct ``licenses``: ``n_words``, the ``places`` of phrases and the ``notices`` found.
 
     Places and notices name their label and the first word of the phrase or notice, counted from 0. Null texts have no
-    words. Phrases and notices are settings of a few lines each; they are held in every task.
+    words. An existing column ``licenses`` is replaced. Phrases and notices are settings of a few lines each; they are held in every task.
     """
     wanted = [(hashes_of(phrase), label) for phrase, label in phrases.items()]
     vocabulary = np.unique(np.concatenate([hashes_of(notice) for notice in notices]))
@@ -132,7 +141,7 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
                 first = max(0, around[i] - BLOCK_WORDS + 1)
                 block = words[first : around[k - 1] + BLOCK_WORDS]
                 places = np.flatnonzero(np.isin(block, ordered))
-                if len(places) < least:
+                if len(places) < least or most_common(block[places], ordered) < least:
                     continue
                 for word, common in occurrences((places + first).tolist(), block[places].tolist(), least):
                     best[word, label] = max(common / len(ordered), best.get((word, label), 0.0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volforge.llm.tables import read, uniform
+from volforge.llm.tables import read, uniform, unused
 
 #: Sources are weighted by their document count to this power: 1 keeps the natural mix, 0 makes all sources equal.
 FLATTENING = 0.5
@@ -50,7 +50,7 @@ def poisson_draw(rate: Column, *key: Column) -> Column:
 def repetition_rates(docs: DataFrame, source: str = "source", weights: DataFrame | None = None, target_rows: int | None = None) -> DataFrame:
     """``mix_source`` and ``mix_rate``: how often each source's documents are repeated on average.
 
-    ``weights`` holds ``source`` and a ``weight`` that is not negative; sources it lacks get none. By default a
+    ``weights`` holds ``source`` and a ``weight`` that is not negative; sources it lacks get none, and several weights of one source add up. By default a
     source weighs its document count to the power ``FLATTENING``. Rates are such that ``target_rows`` documents
     (as many as there are) come out on average. Documents without a source are one source.
     """
@@ -58,7 +58,7 @@ def repetition_rates(docs: DataFrame, source: str = "source", weights: DataFrame
     if weights is None:
         weighted = counts.withColumn("weight", F.pow("n", F.lit(FLATTENING)))
     else:
-        given = weights.select(F.col("source").alias("given"), F.col("weight").cast("double").alias("weight"))
+        given = weights.groupBy(F.col("source").alias("given")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
         weighted = counts.join(given, F.col("mix_source").eqNullSafe(F.col("given")), "left").fillna(0.0, ["weight"])
     totals = weighted.agg(F.sum("weight").alias("all_weight"), F.sum("n").alias("all_rows"))
     rows = F.col("all_rows") if target_rows is None else F.lit(target_rows)
@@ -75,10 +75,11 @@ def mixed_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, id: str = "d
     text = F.col("text") if "text" in docs.columns else F.lit(None).cast("string")
     key = [F.lit(seed), F.col(id), F.xxhash64(text)]
     rated = docs.join(rates, docs[source].eqNullSafe(rates["mix_source"]), "left")
-    copies = rated.withColumn("_copies", poisson_draw(F.col("mix_rate"), *key)).where("_copies > 0")
-    repeated = copies.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    times, place = unused("_copies", docs), unused("_order", docs)
+    copies = rated.withColumn(times, poisson_draw(F.col("mix_rate"), *key)).where(F.col(times) > 0)
+    repeated = copies.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col(times))))
     order = F.xxhash64(F.lit("order"), *key, F.col("mix_copy"))
-    shuffled = repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
+    shuffled = repeated.withColumn(place, order).repartition(place).sortWithinPartitions(place)
     return shuffled.select(*[docs[c] for c in docs.columns], "mix_copy")
 
 

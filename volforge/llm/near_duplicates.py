@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from volforge.llm.components import smallest_reachable
+from volforge.llm.ranking import exact_ranks
 from volforge.llm.tables import read, stored
 from volforge.llm.words import NOT_SPACE, buffers, lists, mixed, ngram_hashes, signed, word_hashes
 
@@ -38,7 +40,7 @@ LEAST_FREE = 8 / SKETCH_BITS**0.5
 #: Four standard errors of a similarity estimated from 180 MinHash values near 0.75.
 ESTIMATE_ERROR = 0.14
 
-#: Documents of one bucket compared in one piece; larger buckets are cut and every two pieces meet in some task.
+#: Documents of one bucket compared in one piece. Larger buckets are cut into pieces that meet in different tasks.
 PIECE = 4096
 
 _random = np.random.default_rng(7)
@@ -220,23 +222,29 @@ def partners(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, likelie
     """Distinct pairs ``a``, ``b`` to confirm between documents that share a bucket but no group yet.
 
     ``stands`` marks those that were chosen in place of other pairs between a document and a group.
-    Buckets of more than ``PIECE`` documents are cut into pieces, and every two pieces meet in one task.
+    Buckets of more than ``PIECE`` documents are cut. The members of a bucket's largest group need not meet each other:
+    each piece of them meets each piece of the other documents, and those meet among themselves. So the rows that are
+    copied follow the pairs between groups, not the size of a group.
     """
     grouped = stored(buckets.join(groups, "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
-    unfinished = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    pieces = F.ceil(F.col("n") / PIECE).cast("int")
-    piece = F.pmod(F.xxhash64("id"), pieces).cast("int")
-    meetings = F.transform(
+    # A small bucket is one piece of its own, without a group that is set apart.
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("members")).groupBy("bucket")
+    largest = sizes.agg(F.count("*").alias("groups"), F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("n")).where("groups > 1")
+    largest = largest.select("bucket", "n", F.when(F.col("n") > PIECE, F.col("main.component")).alias("main"), F.when(F.col("n") > PIECE, F.col("main.members")).otherwise(0).alias("members"))
+    open_buckets = grouped.drop("n").join(largest, "bucket")
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    main_pieces, pieces = (F.ceil(n / PIECE).cast("int") for n in (F.col("members"), F.col("n") - F.col("members")))
+    piece = F.pmod(F.xxhash64("id"), F.when(in_main, main_pieces).otherwise(pieces)).cast("int")
+    meeting = lambda kind, first, second, side: F.struct(F.lit(kind).alias("kind"), first.alias("first"), second.alias("second"), side.alias("side"))
+    with_others = F.transform(F.sequence(F.lit(0), pieces - 1), lambda other: meeting("main", piece, other, F.lit(1)))
+    with_main = F.when(main_pieces > 0, F.transform(F.sequence(F.lit(0), main_pieces - 1), lambda main: meeting("main", main, piece, F.lit(-1)))).otherwise(F.array())
+    among_others = F.transform(
         F.sequence(F.lit(0), pieces - 1),
-        lambda other: F.struct(
-            F.least(piece, other).alias("first"), F.greatest(piece, other).alias("second"),
-            F.when(piece == other, 0).when(piece < other, -1).otherwise(1).alias("side"),
-        ),
+        lambda other: meeting("others", F.least(piece, other), F.greatest(piece, other), F.when(piece == other, 0).when(piece < other, -1).otherwise(1)),
     )
     compared = (
-        grouped.join(unfinished.select("bucket"), "bucket", "left_semi")
-        .select("id", "component", "bucket", F.explode(meetings).alias("m"))
-        .select("id", "component", "m.side", F.col("bucket").alias("band"), F.xxhash64("bucket", "m.first", "m.second").alias("bucket"))
+        open_buckets.select("id", "component", "bucket", F.explode(F.when(in_main, with_others).otherwise(F.concat(with_main, among_others))).alias("m"))
+        .select("id", "component", "m.side", F.col("bucket").alias("band"), F.xxhash64("bucket", "m.kind", "m.first", "m.second").alias("bucket"))
         .join(sketches, "id")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
@@ -265,13 +273,27 @@ def passed_over(refuted: DataFrame, buckets: DataFrame, groups: DataFrame, sketc
     return pairs.where(alike_by_sketch(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b")
 
 
+def groups_of_named(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``near_duplicate_groups`` by the rank of each id among all ids, with the ids put back."""
+    names = docs.select(F.col(id).alias("name"), F.lit(0).alias("equal")).where("name IS NOT NULL").distinct()
+    numbers = stored(exact_ranks(names, "equal", "name").select("name", F.col("rank").alias("number")), "numbers")
+    numbered = docs.select(F.col(id).alias("name"), F.col(text).alias("text")).join(numbers, "name", "left")
+    found = near_duplicate_groups(numbered, "number", "text")
+    first = numbers.select(F.col("name").alias("first"), F.col("number").alias("component_id"))
+    named = found.join(numbers, "number", "left").join(first, "component_id", "left")
+    return named.select(F.col("name").alias(id), "n_shingles", F.col("first").alias("component_id"), "kept")
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable over links of at least 75 % shingle-set similarity; ``kept`` marks
     the document that bears it. Texts that are null or without words have no shingles and link with nothing. Ids are
     meant to be unique; repeated rows each get the result of their text, and rows without an id keep a null group.
+    Ids that are no whole numbers, such as texts, are compared in Spark's order.
     """
+    if not isinstance(docs.schema[id].dataType, T.IntegralType):
+        return groups_of_named(docs, id, text)
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     signed_docs = stored(texts.withColumn("s", F.arrow_udf(signatures, SIGNATURE)("text")).select("id", "s.*"), "signatures")
     # Equal sets are one class from here on, however many documents hold them.

@@ -128,7 +128,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an ``end`` (exclusive) in code points. Kinds are ``assign`` (a value given to
     a password, secret, token or key), ``access`` (access key ids), ``hex`` (long hexadecimal strings) and ``novel``
-    (incompressible tokens in a sensitive context that none of the others covers). Null texts have none.
+    (incompressible tokens in a sensitive context that none of the others covers). Null texts have none. An existing
+    column ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", F.arrow_udf(found_secrets, SPANS)(text))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from volforge.llm.tables import read, stored
+from volforge.llm.tables import read, stored, unused
 
 SHARDS = 24
 
@@ -41,27 +41,30 @@ def write_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id: str =
     row = [F.col(id), F.col(text), *([F.col(copy)] if copy else [])]
     total = docs.agg(F.sum(F.octet_length(text) + 64)).first()[0] or 0
     per_shard = max(1, -(-total // (shards * bucket_bytes)))
+    # The helper columns must not meet columns of the documents.
+    bucket_name, order_name, place_name = (unused(name, docs) for name in ("_bucket", "_order", "_place"))
     placed = docs.select(
         *kept,
         shard_of(F.col(id), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *row), F.lit(per_shard)).cast("int").alias("_bucket"),
-        F.xxhash64(F.lit("order"), *row).alias("_order"),
-        F.lit(0).cast("long").alias("_place"),
+        F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *row), F.lit(per_shard)).cast("int").alias(bucket_name),
+        F.xxhash64(F.lit("order"), *row).alias(order_name),
+        F.lit(0).cast("long").alias(place_name),
     )
 
     def shuffled(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
         # Rows arrive in any order: sorting first makes the shuffle the same in every run.
-        order = np.argsort(bucket.column("_order").to_numpy(), kind="stable")
+        order = np.argsort(bucket.column(order_name).to_numpy(), kind="stable")
         np.random.default_rng([seed, *(x.as_py() for x in key)]).shuffle(order)
-        place = bucket.schema.get_field_index("_place")
-        return bucket.take(pa.array(order)).set_column(place, "_place", pa.array(np.arange(len(order))))
-
-    buckets = placed.groupBy("shard", "_bucket").applyInArrow(shuffled, placed.schema)
-    written = stored(buckets.sortWithinPartitions("shard", "_bucket", "_place"), "shards", "shard")
-    sizes = written.groupBy("shard", "_bucket").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("_bucket")) - F.col("n")
-    starts = sizes.select("shard", "_bucket", before.alias("_before"))
-    return written.join(starts, ["shard", "_bucket"]).select(*kept, "shard", (F.col("_before") + F.col("_place")).alias("slot"))
+        place = bucket.schema.get_field_index(place_name)
+        return bucket.take(pa.array(order)).set_column(place, place_name, pa.array(np.arange(len(order))))
+
+    buckets = placed.groupBy("shard", bucket_name).applyInArrow(shuffled, placed.schema)
+    written = stored(buckets.sortWithinPartitions("shard", bucket_name, place_name), "shards", "shard")
+    sizes = written.groupBy("shard", bucket_name).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy(bucket_name)) - F.col("n")
+    start = unused("_before", docs)
+    starts = sizes.select("shard", bucket_name, before.alias(start))
+    return written.join(starts, ["shard", bucket_name]).select(*kept, "shard", (F.col(start) + F.col(place_name)).alias("slot"))
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:

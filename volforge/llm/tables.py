@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """The name with as many underscores after it as it takes to differ from all columns, in whatever case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def uniform(*columns: Column) -> Column:
     """A number in [0, 1) fixed by the values: the top 53 bits of their 64-bit hash."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0**-53)

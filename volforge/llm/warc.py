@@ -8,7 +8,9 @@ Archives of other writers, compressed or not, can be read too.
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import re
 import struct
 import uuid
 import zlib
@@ -34,6 +36,7 @@ HEADERS = {
 }
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 16
+HTTP_END = re.compile(rb"\r?\n\r?\n")
 
 #: Smaller payloads are always stored; a revisit record would save nothing.
 LEAST_SHARED_BYTES = 100
@@ -46,10 +49,16 @@ def header_block(first: str, fields: dict[str, str | None]) -> bytes:
 
 
 def parsed_headers(block: bytes) -> dict[str, str]:
-    lines = block.decode("utf-8", "replace").split("\r\n")[1:]
+    lines = block.decode("utf-8", "replace").replace("\r\n", "\n").split("\n")[1:]
     return {name.strip().lower(): value.strip() for name, found, value in (line.partition(":") for line in lines) if found}
 
 
+def length_in(headers: dict[str, str], otherwise: int = 0) -> int:
+    """The first number of the Content-Length header."""
+    found = re.match(r"[0-9]+", headers.get("content-length", ""))
+    return int(found[0]) if found else otherwise
+
+
 def gzip_member(record: bytes) -> bytes:
     """The record as a gzip member that states its own length (subfield ``sl``: compressed, then inflated)."""
     deflate = zlib.compressobj(1, zlib.DEFLATED, -15)
@@ -157,26 +166,32 @@ class WarcReader(DataSourceReader):
         return [ArchiveFile(x.path) for x in found if x.type == fs.FileType.File and x.base_name[0] not in "._" and x.size]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+        """The records of a file; one that ends inside a record gives those before it."""
         files, _ = fs.FileSystem.from_uri(self.path)
-        with files.open_input_file(partition.path) as file:
+        with files.open_input_file(partition.path) as file, contextlib.suppress(EOFError):
             records = Records(file, partition.path.endswith(".gz"))
             while (block := records.until(b"\r\n\r\n")) is not None:
                 headers = parsed_headers(block.lstrip())
-                size = int(headers.get("content-length", 0))
+                size = length_in(headers)
                 row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
                 if any(row[column] not in values for column, values in self.wanted.items()):
                     records.skip(size + 4)
                     continue
-                length, payload = size, None
+                start, payload = b"", None
+                length = size
                 if headers.get("content-type", "").startswith("application/http"):
-                    http = records.until(b"\r\n\r\n")
-                    size -= len(http) + 4
-                    length = int(parsed_headers(http).get("content-length", size))
+                    # The HTTP header is looked for inside the record; without its end all of the record is payload.
+                    while not (end := HTTP_END.search(start)) and len(start) < size:
+                        start += records.take(min(CHUNK, size - len(start)))
+                    header = start[: end.end()] if end else b""
+                    start = start[len(header) :]
+                    size -= len(header)
+                    length = length_in(parsed_headers(header), size) if row["record_type"] == "revisit" else size
                 if self.with_payload and row["record_type"] != "revisit":
-                    payload = records.take(size)
+                    payload = start + records.take(size - len(start))
                     records.take(4)
                 else:
-                    records.skip(size + 4)
+                    records.skip(size - len(start) + 4)
                 yield (*row.values(), length, payload)
 
 
