@@ -177,6 +177,8 @@ def test_a_folder_gives_the_rows_of_the_landing_table(spark, drop, scratch):
     files = {f"{r.file_id}/{r.path}": r.content for r in spark.read.parquet(f"{drop}/landing_files.parquet").collect()}
     # Invented names and a damaged archive, as users' folders hold them.
     files["more/_late quotes 20250115.csv"] = csv_text(HEADER, ROWS[:1]).encode()
+    files["more/a+b %20 é.CSV"] = (csv_text(HEADER, ROWS[:1]) + "\n" + csv_text(HEADER, []) + "\n\n \n").encode()
+    files["more/quotes.csv"] = b'Basis,Type,Call/Put,Mid,Curve_Date\n"A ""b"", c",ATM,"",1,2025-01-03\nD"x,"e"f,,2,2025-01-03\n"G,H",ATM,,3,2025-01-03,\n'
     files["more/broken.zip"] = b"PK\x03\x04 not an archive"
     for path, content in files.items():
         target = pathlib.Path(scratch, "tree", path)
@@ -187,7 +189,12 @@ def test_a_folder_gives_the_rows_of_the_landing_table(spark, drop, scratch):
     paths = {r.file_id: f"{r.file_id}/{r.path}" for r in spark.read.parquet(f"{drop}/landing_files.parquet").collect()}
     want = [(paths[r.file_id], *r[1:]) for r in P.ingest_landing_files(spark, drop).collect()]
     want.append(("more/_late quotes 20250115.csv", None, *ROWS[0][:5], None, ROWS[0][5], None))
+    want.append(("more/a+b %20 é.CSV", None, *ROWS[0][:5], None, ROWS[0][5], None))
+    want.append(("more/a+b %20 é.CSV", None, *HEADER[:5], None, HEADER[5], None))
+    want += [("more/quotes.csv", None, basis, kind, None, mid, "2025-01-03", None, None, None) for basis, kind, mid in (('A "b", c', "ATM", "1"), ('D"x', "ef", "2"))]
     assert sorted(got, key=str) == sorted(want, key=str)
+    dated = {r.path for r in P.ingest_folder(spark, folder, year=2025).collect()}
+    assert "more/_late quotes 20250115.csv" in dated and "more/quotes.csv" not in dated
     for _ in range(2):
         P.ingest_folder(spark, folder, out)
         assert spark.read.parquet(f"{out}/quotes").count() == len(want)

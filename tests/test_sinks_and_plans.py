@@ -130,6 +130,15 @@ def test_aggregating_stream_restarts_to_the_same_result(spark, scratch):
     assert first == again and first
 
 
+def test_aggregating_streams_without_matching_rows(spark, scratch):
+    for name in ("vol_quotes", "quote_files"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (rows.limit(0) if name == "vol_quotes" else rows).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.daily_series_stream, streams.surface_cells_stream):
+        found = job(spark, scratch)
+        assert found.count() == 0 and dict(found.dtypes)["quotes"] == "bigint"
+
+
 def test_stored_months_are_read_back_as_text(spark, scratch):
     from volforge.operators.extract import month_buckets
 

@@ -95,18 +95,20 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, out: str | None =
     return rows
 
 
-def ingest_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_folder(spark: SparkSession, folder: str, out: str | None = None, year: int | None = None) -> DataFrame:
     """Quote rows of all usable CSV files and ZIP members below a folder, with each file's path below it.
 
-    Damaged files and members are skipped. ``out`` is as for ``ingest_landing_files``, with paths as file ids.
+    Damaged files and members are skipped. With a ``year`` only files dated in it by their names are opened. ``out`` is
+    as for ``ingest_landing_files``, with paths as file ids.
     """
-    landing = L.read_landing_folder(spark, folder)
+    files = L.folder_files(spark, folder)
+    rows = L.folder_rows(spark, folder, files, year)
     if out:
-        ingest_drop(spark, landing, out)
-    return L.ingest_rows(L.landing_rows(landing)).withColumnRenamed("file_id", "path")
+        ingest_drop(spark, L.folder_contents(files, folder), out, rows)
+    return rows.withColumnRenamed("file_id", "path")
 
 
-def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
+def ingest_drop(spark: SparkSession, landing: DataFrame, out: str, rows: DataFrame | None = None) -> None:
     """Append to the manifest, the quarantine and the quote table what they lack of the drop's files.
 
     Each table is compared with its own content, so a rerun after an
@@ -124,7 +126,7 @@ def ingest_drop(spark: SparkSession, landing: DataFrame, out: str) -> None:
         "file_id", "member", "path", "status", "missing",
         F.when(F.col("member").isNull(), F.col("content")).alias("content"),
     )
-    rows = L.ingest_rows(L.landing_rows(landing))
+    rows = L.ingest_rows(L.landing_rows(landing)) if rows is None else rows
     for name, df in (("manifest", manifest), ("quarantine", quarantine), ("quotes", rows)):
         seen = read_if_written(spark, f"{out}/{name}")
         if seen is not None:

@@ -9,11 +9,15 @@ so executors need only PySpark, pandas and the standard library.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
+from volforge.session import stored_once
 from volforge.sources import landing_decode as D
 
 cloudpickle.register_pickle_by_value(D)
@@ -31,6 +35,8 @@ INGEST_COLUMNS = (
     "comment",
 )
 MIN_BYTES = 10
+#: A line whose quotes enclose whole fields.
+REGULAR_LINE = r'^(?:[^",]*+|"(?:[^"]++|"")*+")(?:,(?:[^",]*+|"(?:[^"]++|"")*+"))*+$'
 #: Bytes of a folder's files that one task is to read, about.
 TASK_BYTES = 128 << 20
 
@@ -40,21 +46,85 @@ def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of the local or a remote file system, at any depth, as the same table.
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` below ``folder`` and ``length`` of every file in it, at any depth.
 
-    ``path`` is the path below ``folder`` and also serves as ``file_id``. Spark's own ``binaryFile`` source skips names
-    that start with '_', which count here. Only names and sizes are listed in one place; tasks read the files. The
-    content of a file that cannot be read is null.
+    Tasks list the folders, one level of the tree after the other; the driver only learns whether there is a next one.
     """
-    files = D.files_below(folder)
-    names = spark.createDataFrame(files, "path string, length long")
-    tasks = max(spark.sparkContext.defaultParallelism, sum(length for _, length in files) // TASK_BYTES)
-    return names.repartition(tasks, "path").mapInPandas(
+    level, found = spark.createDataFrame([("",)], "path string"), []
+    while not found or not level.isEmpty():
+        listed = level.repartition("path").mapInPandas(lambda batches: D.children_of(batches, folder), "path string, length long, folder boolean")
+        found.append(stored_once(listed, "listing"))
+        level = found[-1].where("folder").select("path")
+    return reduce(DataFrame.unionByName, found).where("NOT folder").select("path", "length")
+
+
+def folder_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Listed files of a folder with their bytes, as the landing table has them.
+
+    ``path`` is the path below ``folder`` and also serves as ``file_id``. Tasks read the files, about ``TASK_BYTES`` each.
+    The content of a file that cannot be read is null.
+    """
+    size = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return files.repartition(tasks, "path").mapInPandas(
         lambda batches: D.contents_of(batches, folder), "file_id string, path string, length long, content binary"
     )
 
 
+def folder_rows(spark: SparkSession, folder: str, files: DataFrame, year: int | None = None) -> DataFrame:
+    """The quote rows of all usable files and ZIP members of a listed folder, with the path as ``file_id``.
+
+    Spark's own readers find the lines of plain CSV files and split them; of each file only the first bytes pass through
+    Python, to learn its header. ZIP archives, names that those readers skip, and files with other encodings, damaged text
+    or irregular quotes are decoded as landing files are. With a ``year``, only files and members with its
+    '{year}MMDD' in their name count, and other files are not opened.
+    """
+    digits = "" if year is None else f"{int(year):04d}" + 4 * "[0-9]"
+    name = C.base_name("path")
+    archived = F.lower(name).endswith(".zip")
+    plain = C.is_csv_name(name, any_case=True) & ~F.col("path").rlike(r"(^|/)[_.]")
+    files = files.where(archived | name.rlike(digits))
+    head = files.where(plain & (F.col("length") >= MIN_BYTES)).repartition("path").mapInPandas(lambda batches: D.heads_of(batches, folder), "path string, first string, header array<string>")
+    heads = stored_once(head, "headers")
+    widest = heads.agg(F.max(F.size("header"))).first()[0] or 1
+
+    glob = f"*{digits}{'*' if digits else ''}.[cC][sS][vV]"
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).schema("value string").text(folder)
+    # The reader gives escaped paths, in which a plus sign stands for itself.
+    whole_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = re.sub("^[a-z0-9]+:/*", "/", folder).rstrip("/")
+    lines = text.select("value", F.substring_index(whole_path, f"{root}/", -1).alias("path")).where(C.utrim("value") != "")
+    known = lines.join(heads.where("first IS NOT NULL"), "path")
+    # The first line of each file is its header; further lines like it are data.
+    data = known.where("value <> first").select("path", "value", "header")
+    again = known.where("value = first").groupBy("path", "value", "header").agg(F.count("*").alias("n")).where("n > 1")
+    data = data.unionByName(again.select("path", "value", "header", F.explode(F.sequence(F.lit(2), "n")).alias("_n")).drop("_n"))
+
+    quoted = F.col("value").contains('"')
+    odd = F.col("value").contains("\ufffd") | F.col("value").contains("\x00") | (quoted & ~F.col("value").rlike(REGULAR_LINE))
+    fields = F.length(F.regexp_replace("value", '"[^"]*+"', "")) - F.length(F.regexp_replace("value", '"[^"]*+"|,', "")) + 1
+    split = F.from_csv("value", ", ".join(f"c{i} string" for i in range(widest)), {"escape": '"'})
+    parsed = data.select("path", "header", odd.alias("odd"), fields.alias("fields"), C.computed_once(cells=split))
+    cells = F.array(*[f"cells.c{i}" for i in range(widest)])
+    cell = lambda title: F.nullif(F.try_element_at("cells", F.nullif(F.array_position("header", F.lit(title)).cast("int"), F.lit(0))), F.lit(""))
+    parsed = stored_once(
+        parsed.select("path", "header", "odd", "fields", cells.alias("cells")).select("path", "odd", "fields", F.size("header").alias("width"), _has_required("header").alias("required"), *[cell(title).alias(column) for title, column in D.TARGETS]),
+        "parsed-lines",
+    )
+
+    irregular = parsed.where("odd").select("path").unionByName(heads.where("first IS NULL").select("path")).distinct()
+    native = parsed.where("required AND fields <= width").join(irregular, "path", "left_anti")
+    native = native.select(F.col("path").alias("file_id"), F.lit(None).cast("string").alias("member"), *INGEST_COLUMNS[2:])
+    rest = files.join(irregular.withColumn("irregular", F.lit(True)), "path", "left").where(F.col("irregular") | ~plain)
+    decoded = landing_rows(folder_contents(rest.select("path", "length"), folder)).where(F.col("name").rlike(digits))
+    return native.unionByName(ingest_rows(decoded))
+
+
+def _has_required(header: str) -> Column:
+    return F.size(F.array_except(F.array(*map(F.lit, D.REQUIRED)), header)) == 0
+
+
 def _decoded(landing: DataFrame, decode, schema: str) -> DataFrame:
     """Decode the files; ``file_id`` keeps the type it has in ``landing``."""
     kind = landing.schema["file_id"].dataType.simpleString()

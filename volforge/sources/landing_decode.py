@@ -63,12 +63,39 @@ ROW_SCHEMA = (
 )
 
 
-def files_below(folder: str) -> list[tuple[str, int]]:
-    """Path below ``folder`` and size of every file in it, at any depth."""
+#: First bytes of a file in which its header must end to be read without its content.
+HEAD_BYTES = 1 << 16
+
+
+def children_of(batches, folder: str):
+    """mapInPandas body: path below ``folder``, size and kind of everything directly in each listed folder."""
+    system, root = fs.FileSystem.from_uri(folder)
+    root = root.rstrip("/")
+    for pdf in batches:
+        for path in pdf["path"]:
+            found = system.get_file_info(fs.FileSelector(f"{root}/{path}" if path else root))
+            rows = [(f.path[len(root) + 1 :], f.size or 0, f.type == fs.FileType.Directory) for f in found]
+            yield pd.DataFrame(rows, columns=["path", "length", "folder"])
+
+
+def heads_of(batches, folder: str):
+    """mapInPandas body: first line of each file as stored and as column names; null if it takes more than the first bytes to tell."""
     system, root = fs.FileSystem.from_uri(folder)
-    found = system.get_file_info(fs.FileSelector(root, recursive=True))
-    start = len(root.rstrip("/")) + 1
-    return [(f.path[start:], f.size) for f in found if f.type == fs.FileType.File]
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            try:
+                with system.open_input_stream(f"{root.rstrip('/')}/{path}", compression=None) as file:
+                    data = file.read(HEAD_BYTES)
+            except OSError:
+                data = b""
+            line = re.match(rb"[^\r\n]*", data)[0]
+            encoding, text = decode(line)
+            if encoding in ("utf-8", "utf-8-bom") and b"\x00" not in line and len(line) < HEAD_BYTES and text.strip(WHITESPACE):
+                out.append((path, text, [clean_name(h) for h in split_fields(text)]))
+            else:
+                out.append((path, None, None))
+        yield pd.DataFrame(out, columns=["path", "first", "header"])
 
 
 def contents_of(batches, folder: str):

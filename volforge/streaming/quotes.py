@@ -16,7 +16,7 @@ for old days must still update their cells, and no cell may be dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
 from volforge.operators.clean import clean_quotes
-from volforge.session import work_dir
+from volforge.session import read_if_written, work_dir
 from volforge.sources import landing as L
 from volforge.sources.archive import file_facts, read_files
 
@@ -63,9 +63,11 @@ def run_available(stream: DataFrame, out: str, sink: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, updates: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest update of each key across all written batches."""
-    df = spark.read.parquet(updates)
+def latest_per_key(spark: SparkSession, updates: str, keys: dict[str, str], values: dict[str, str]) -> DataFrame:
+    """The newest update of each key across all written batches; none if no batch had rows. Columns come with their types."""
+    df = read_if_written(spark, updates)
+    if df is None:
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in (keys | values).items()))
     latest = F.max_by(F.struct(*values), "batch_id")
     return df.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
@@ -95,7 +97,7 @@ def daily_series_stream(spark: SparkSession, tables_dir: str, out: str | None =
         return b.select("basis", "date", (F.col("s") / F.col("quotes")).alias("vol"), "quotes")
 
     run_available(agg, out, _updates_sink(f"{out}/updates", finish), "update")
-    return latest_per_key(spark, f"{out}/updates", ["basis", "date"], ["vol", "quotes"])
+    return latest_per_key(spark, f"{out}/updates", {"basis": "string", "date": "timestamp_ntz"}, {"vol": "double", "quotes": "long"})
 
 
 def surface_cells_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -116,7 +118,7 @@ def surface_cells_stream(spark: SparkSession, tables_dir: str, out: str | None =
         return b.select("basis", "period", "date", "moneyness", mean, "quotes")
 
     run_available(agg, out, _updates_sink(f"{out}/updates", finish), "update")
-    return latest_per_key(spark, f"{out}/updates", ["basis", "period", "date", "moneyness"], ["vol", "quotes"])
+    return latest_per_key(spark, f"{out}/updates", {"basis": "string", "period": "string", "date": "timestamp_ntz", "moneyness": "double"}, {"vol": "double", "quotes": "long"})
 
 
 def ingest_landing_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
