@@ -6,6 +6,8 @@ runs inside whole-stage code generation; nothing here evaluates Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # The accepted date layouts, as anchored patterns with their capture groups.
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 COMPACT_DATE = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
 
 # Day number of 1970-01-01 when 0001-01-01 is day 1 (proleptic Gregorian).
@@ -103,35 +105,56 @@ def _int_at(s: Column, pos: int, length: int) -> Column:
     return F.substring(s, pos, length).try_cast("int")
 
 
-def parse_trimmed_date(s: Column) -> Column:
+MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+#: The date layouts that cells are read by, in this order; 'd/M/yyyy' can stand in for 'M/d/yyyy'.
+DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "yyyyMMdd")
+
+
+def _date_readings(s: Column) -> dict[str, tuple[str, tuple[Column, ...]]]:
+    """For each known layout its pattern and the year, month, day (and time) of text in that layout."""
+    ymd = (_int_at(s, 1, 4), _int_at(s, 6, 2), _int_at(s, 9, 2))
+    first, second, year = (F.split(s, "/")[i].try_cast("int") for i in range(3))
+    return {
+        "yyyy-MM-dd": (ISO_DATE, ymd),
+        "yyyy-MM-dd HH:mm:ss": (ISO_DATETIME, (*ymd, _int_at(s, 12, 2), _int_at(s, 15, 2), _int_at(s, 18, 2))),
+        "M/d/yyyy": (SLASH_DATE, (year, first, second)),
+        "d/M/yyyy": (SLASH_DATE, (year, second, first)),
+        "yyyyMMdd": (COMPACT_DATE, (_int_at(s, 1, 4), _int_at(s, 5, 2), _int_at(s, 7, 2))),
+    }
+
+
+def parse_trimmed_date(s: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """``parse_date`` of text that is already trimmed."""
-    zero = F.lit(0)
 
-    def make(y, m, d, hh=zero, mm=zero, ss=zero):
+    def make(y, m, d, hh=F.lit(0), mm=F.lit(0), ss=F.lit(0)):
         return F.try_make_timestamp_ntz(y, m, d, hh, mm, ss.cast("decimal(16,6)"))
 
-    ymd = (_int_at(s, 1, 4), _int_at(s, 6, 2), _int_at(s, 9, 2))
-    us = F.split(s, "/")
-    return (
-        F.when(s.rlike(ISO_DATE), make(*ymd))
-        .when(s.rlike(ISO_DATETIME), make(*ymd, _int_at(s, 12, 2), _int_at(s, 15, 2), _int_at(s, 18, 2)))
-        .when(
-            s.rlike(US_DATE),
-            make(us[2].try_cast("int"), us[0].try_cast("int"), us[1].try_cast("int")),
-        )
-        .when(s.rlike(COMPACT_DATE), make(_int_at(s, 1, 4), _int_at(s, 5, 2), _int_at(s, 7, 2)))
-    )
+    readings = _date_readings(s)
+    unknown = [layout for layout in layouts if layout not in readings]
+    if unknown or not layouts:
+        raise ValueError(f"date layouts must be some of {list(readings)}, not {list(layouts)}")
+    return F.coalesce(*[F.when(s.rlike(pattern), make(*parts)) for pattern, parts in (readings[layout] for layout in layouts)])
 
 
-def parse_date(c: Column | str) -> Column:
-    """Parse a date as yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy or yyyyMMdd.
+def parse_date(c: Column | str, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """Parse a date by the first of the ``layouts`` that gives a real date.
 
     The result is a ``timestamp_ntz``; impossible dates and other text give null.
     Each layout is recognised by an anchored pattern and assembled from its
     digits with ``try_make_timestamp_ntz``, so the result never depends on the
     session time zone or parser policy.
     """
-    return parse_trimmed_date(utrim(c))
+    return parse_trimmed_date(utrim(c), layouts)
+
+
+def parse_contract_month(t: Column) -> Column:
+    """First day of an already-trimmed contract month, 'yyyy-MM' or 'Mar-24' (any case, years from 2000 on), else null."""
+    name, year = F.lower(F.left(t, F.lit(3))), F.right(t, F.lit(2))
+    number = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), name)
+    named = F.when(t.rlike(r"^[A-Za-z]{3}-[0-9]{2}$") & (number > 0), F.concat(F.lit("20"), year, F.lit("-"), F.lpad(number.cast("string"), 2, "0")))
+    text = F.when(t.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), t).otherwise(named)
+    return F.make_date(F.left(text, F.lit(4)).cast("int"), F.right(text, F.lit(2)).cast("int"), F.lit(1))
 
 
 def ladder_map() -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
 
 
-def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
+def clean_quotes(quotes: DataFrame, facts: DataFrame, date_layouts: Sequence[str] = C.DATE_LAYOUTS) -> DataFrame:
     """Type and normalise every quote line; repeated lines stay.
 
     basis is trimmed with case kept; type and call_put are trimmed and
@@ -42,8 +44,8 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
         "call_put",
         C.computed_once(
             number=C.parse_number(F.col("mid_text")),
-            curve_date=C.parse_trimmed_date(F.col("curve_day")),
-            own_date=C.parse_trimmed_date(F.col("own_day")),
+            curve_date=C.parse_trimmed_date(F.col("curve_day"), date_layouts),
+            own_date=C.parse_trimmed_date(F.col("own_day"), date_layouts),
         ),
         "contract_month",
     )
@@ -72,7 +74,7 @@ def clean_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def surface_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
+def surface_quotes(quotes: DataFrame, facts: DataFrame, date_layouts: Sequence[str] = C.DATE_LAYOUTS) -> DataFrame:
     """Quotes of listed '.csv' files that can sit on a surface: with a date, a moneyness level and a mid.
 
     The columns are as ``clean_quotes`` makes them. One join serves the file test and the choice of the date column, the
@@ -84,7 +86,7 @@ def surface_quotes(quotes: DataFrame, facts: DataFrame) -> DataFrame:
         C.computed_once(moneyness=C.strike_to_moneyness(C.norm_key("type")), mid=C.parse_mid("mid")),
     ).where("moneyness IS NOT NULL AND mid IS NOT NULL")
     columns = ["file_id", "basis", "call_put", "contract_month", "moneyness", "mid"]
-    dated = levels.select(*columns, C.computed_once(day=C.utrim("day"))).select(*columns, C.computed_once(date=C.parse_trimmed_date(F.col("day"))))
+    dated = levels.select(*columns, C.computed_once(day=C.utrim("day"))).select(*columns, C.computed_once(date=C.parse_trimmed_date(F.col("day"), date_layouts)))
     return dated.where("date IS NOT NULL").select(
         "file_id", C.utrim("basis").alias("basis"), C.norm_key("call_put").alias("call_put"), "mid", "date", "moneyness", C.utrim_or_null("contract_month").alias("contract_month")
     )

@@ -37,18 +37,18 @@ def _archive(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_quotes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def clean_quotes(spark: SparkSession, tables_dir: str, out: str | None = None, date_layouts: Sequence[str] = C.DATE_LAYOUTS) -> DataFrame:
     """Typed, normalised quotes with calendar fields and moneyness; one row per quote line."""
     quotes, facts = _archive(spark, tables_dir)
-    df = clean_op(quotes, facts)
+    df = clean_op(quotes, facts, date_layouts)
     if out:
         K.write_partitioned(df, out, ["year", "month"])
     return df
 
 
-def surface_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+def surface_input(spark: SparkSession, tables_dir: str, date_layouts: Sequence[str] = C.DATE_LAYOUTS) -> DataFrame:
     """Cleaned quotes of '.csv' files with date, moneyness and mid present."""
-    return surface_quotes(*_archive(spark, tables_dir))
+    return surface_quotes(*_archive(spark, tables_dir), date_layouts)
 
 
 # ---------------------------------------------------------------- extracts
@@ -142,16 +142,26 @@ def ewma_extract_all_curves(spark: SparkSession, tables_dir: str, out: str | Non
 # ---------------------------------------------------------------- surfaces
 
 
-def _curve_cells(spark, tables_dir, curve):
-    rows = surface_input(spark, tables_dir).where(F.col("basis") == curve)
-    return rows
+def _curve_rows(spark, tables_dir, curve, ignore_case=False, date_layouts=C.DATE_LAYOUTS):
+    rows = surface_input(spark, tables_dir, date_layouts)
+    if ignore_case:
+        return rows.where(F.upper("basis") == F.upper(F.lit(curve))).withColumn("basis", F.lit(curve))
+    return rows.where(F.col("basis") == curve)
 
 
 def vol_surfaces(
-    spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE, out: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    curve: str = DEFAULT_CURVE,
+    out: str | None = None,
+    ignore_case: bool = False,
+    date_layouts: Sequence[str] = C.DATE_LAYOUTS,
 ) -> DataFrame:
-    """Monthly and yearly surfaces of one curve (exact, case-sensitive curve match)."""
-    cells = V.surface_cells(_curve_cells(spark, tables_dir, curve))
+    """Monthly and yearly surfaces of one curve.
+
+    The curve is matched exactly; with ``ignore_case`` its other spellings are pooled under the name as given.
+    """
+    cells = V.surface_cells(_curve_rows(spark, tables_dir, curve, ignore_case, date_layouts))
     if out:
         K.write_surface_tables(cells, out, lambda values: values[0] == curve)
     return cells.select(*V.SURFACE_COLUMNS)
@@ -165,7 +175,7 @@ def surfaces_for_range(
     end: str = "2024-04-10",
 ) -> DataFrame:
     """One curve's surfaces from quotes dated within an inclusive range (end at midnight)."""
-    rows = _curve_cells(spark, tables_dir, curve).where(
+    rows = _curve_rows(spark, tables_dir, curve).where(
         F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
     )
     return V.surface_cells(rows).select(*V.SURFACE_COLUMNS)

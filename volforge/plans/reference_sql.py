@@ -570,7 +570,87 @@ roll AS (
   rolling_mean - lag(rolling_mean) OVER (PARTITION BY request_id, series ORDER BY "date") AS daily_change
 FROM roll"""
 
+# ---------------------------------------------------------------- all catalog curves side by side
+
+SURFACES_BY_CATALOG_CURVE = _with(FACTS, CLEAN, SURFACE_ROWS) + """SELECT u.curve_id, u.basis, strftime(s."date", '%Y-%m') AS period,
+  s."date", s.moneyness, avg(s.mid) AS vol, count(*) AS quotes,
+  avg(s.mid) FILTER (WHERE s.basis = u.basis) AS exact_vol, count(*) FILTER (WHERE s.basis = u.basis) AS exact_quotes
+FROM surf_rows s JOIN curves u ON upper(s.basis) = upper(u.basis) GROUP BY ALL"""
+
+FILLED_SURFACES = _with(
+    FACTS,
+    CLEAN,
+    SURFACE_ROWS,
+    _cells("surf_rows", "basis <> ''"),
+    """span AS (SELECT basis, period, "date", min(moneyness) AS lo, max(moneyness) AS hi FROM mcells GROUP BY ALL),
+grid AS (SELECT basis, period, "date", lo + 0.25 * unnest(range(0, CAST((hi - lo) * 4 AS BIGINT) + 1)) AS moneyness FROM span),
+near AS (
+  SELECT g.basis, g.period, g."date", g.moneyness,
+    max(c.moneyness) FILTER (WHERE c.moneyness <= g.moneyness) AS below, arg_max(c.vol, c.moneyness) FILTER (WHERE c.moneyness <= g.moneyness) AS v0,
+    min(c.moneyness) FILTER (WHERE c.moneyness >= g.moneyness) AS above, arg_min(c.vol, c.moneyness) FILTER (WHERE c.moneyness >= g.moneyness) AS v1
+  FROM grid g JOIN mcells c ON g.basis = c.basis AND g."date" = c."date" GROUP BY ALL
+)""",
+) + """SELECT basis, period, "date", moneyness,
+  CASE WHEN below = above THEN v0 ELSE v0 + (v1 - v0) * (moneyness - below) / (above - below) END AS vol, below <> above AS filled
+FROM near"""
+
+ATM_TERM_STRUCTURE = _with(
+    FACTS,
+    CLEAN,
+    SURFACE_ROWS,
+    """named AS (
+  SELECT upper(basis) AS basis, "date", mid,
+    CASE WHEN regexp_full_match(contract_month, '[0-9]{4}-(0[1-9]|1[0-2])') THEN contract_month
+      WHEN regexp_full_match(contract_month, '(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{2}')
+      THEN '20' || right(contract_month, 2) || '-' || lpad(CAST((instr('janfebmaraprmayjunjulaugsepoctnovdec', lower(left(contract_month, 3))) + 2) // 3 AS VARCHAR), 2, '0')
+    END AS contract_month
+  FROM surf_rows WHERE moneyness = 0 AND basis <> ''
+),
+points AS (
+  SELECT basis, "date",
+    CAST((CAST(left(contract_month, 4) AS INTEGER) - year("date")) * 12 + CAST(right(contract_month, 2) AS INTEGER) - month("date") AS INTEGER) AS tenor,
+    contract_month, avg(mid) AS vol, count(*) AS quotes
+  FROM named WHERE contract_month IS NOT NULL GROUP BY ALL
+)""",
+) + """SELECT *, vol - first_value(vol) OVER (PARTITION BY basis, "date" ORDER BY tenor) AS front_spread FROM points"""
+
+IMPLIED_VS_EWMA = _with(
+    FACTS,
+    CLEAN,
+    SURFACE_ROWS,
+    _ewma_rows(range(2014, 2026), f"upper({_utrim('q.basis')}) IN (SELECT upper(basis) FROM curves)"),
+    f"""implied AS (
+  SELECT upper(basis) AS basis, CAST("date" AS DATE) AS d, avg(mid) AS implied FROM surf_rows
+  WHERE moneyness = 0 AND upper(basis) IN (SELECT upper(basis) FROM curves) GROUP BY ALL
+),
+levels AS (
+  SELECT upper(basis) AS basis, CAST("date" AS DATE) AS ewma_date, avg({_mid('mid')}) AS ewma FROM ew
+  WHERE {_mid('mid')} IS NOT NULL GROUP BY ALL
+)""",
+) + """SELECT i.basis, i.d AS "date", i.implied, l.ewma_date, l.ewma, i.implied - l.ewma AS spread
+FROM implied i ASOF LEFT JOIN levels l ON i.basis = l.basis AND i.d >= l.ewma_date"""
+
+ARCHIVE_GAPS = _with(
+    FACTS,
+    CLEAN,
+    """own AS (
+  SELECT DISTINCT u.curve_id, CAST(c."date" AS DATE) AS d FROM clean c JOIN curves u ON upper(c.basis) = upper(u.basis)
+  WHERE c.mid IS NOT NULL AND year(c."date") BETWEEN 2014 AND 2025
+),
+days AS (SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM own)),
+missing AS (
+  SELECT u.curve_id, u.basis, days.d, days.n - row_number() OVER (PARTITION BY u.curve_id ORDER BY days.d) AS run
+  FROM curves u JOIN days ON days.d >= u.listed_on ANTI JOIN own ON own.curve_id = u.curve_id AND own.d = days.d
+)""",
+) + """SELECT curve_id, basis, min(d) AS first_day, max(d) AS last_day, count(*) AS days, max(d) = (SELECT max(d) FROM days) AS still_open
+FROM missing GROUP BY curve_id, basis, run"""
+
 QUERIES: dict[str, str] = {
+    "surfaces_by_catalog_curve": SURFACES_BY_CATALOG_CURVE,
+    "filled_surfaces": FILLED_SURFACES,
+    "atm_term_structure": ATM_TERM_STRUCTURE,
+    "implied_vs_ewma": IMPLIED_VS_EWMA,
+    "archive_gaps": ARCHIVE_GAPS,
     "clean_quotes": CLEAN_QUOTES,
     "extract_strikes": EXTRACT_STRIKES,
     "extract_quotes": EXTRACT_QUOTES,
