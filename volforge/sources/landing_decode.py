@@ -13,9 +13,13 @@ by value and does not need the package installed there.
 
 from __future__ import annotations
 
+import codecs
+import contextlib
 import csv
+import functools
 import io
 import itertools
+import lzma
 import re
 import zipfile
 import zlib
@@ -37,8 +41,14 @@ TARGETS = (
 REQUIRED = ("Basis", "Type", "Curve_Date")
 EWMA_REQUIRED = ("Basis", "Type", "Call/Put")
 
-#: A carriage return alone ends a line too.
-LINE_END = re.compile("\r\n|\n|\r")
+#: What reading a damaged, encrypted or unknown kind of ZIP archive raises.
+DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
+
+#: Rows that are handed on together.
+BATCH_ROWS = 50_000
+
+#: Bytes of a source that are held at a time.
+PIECE_BYTES = 1 << 20
 
 UTF8_BOM = b"\xef\xbb\xbf"
 WHITESPACE = (
@@ -124,22 +134,67 @@ def is_csv_source(member_or_path: str) -> bool:
 
 
 def iter_sources(path: str, content: bytes):
-    """Yield (member, name, bytes) for a plain file, or for each file entry of a ZIP."""
+    """Yield (member, name, open) for a plain file, or for each file entry of a ZIP.
+
+    ``open()`` gives a new stream over the source's bytes. ZIP members are inflated as they are read, so their size does
+    not matter for memory.
+    """
     name = base_name(path)
     if not name.lower().endswith(".zip"):
-        yield None, name, content
+        yield None, name, lambda: io.BytesIO(content)
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = [i for i in archive.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, NotImplementedError):
+    except DAMAGED:
         return
     for info in entries:
-        try:
-            data = archive.read(info)
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
-            data = b""
-        yield info.filename, base_name(info.filename), data
+        yield info.filename, base_name(info.filename), functools.partial(archive.open, info)
+
+
+def size_and_encoding(open_source) -> tuple[int, str, str | None]:
+    """Bytes of a source, its encoding as ``decode`` names it and the codec that reads it, from one pass over its pieces.
+
+    A ZIP member that cannot be inflated to its end counts as empty; its codec is null, as for undecodable bytes.
+    """
+    size, tried = 0, None
+    try:
+        with open_source() as stream:
+            while piece := stream.read(PIECE_BYTES):
+                if tried is None:
+                    tried = [(name, codec, codecs.getincrementaldecoder(codec)()) for name, codec in _candidates(piece)]
+                size += len(piece)
+                tried = [t for t in tried if _decodes(t[2], piece)]
+    except DAMAGED:
+        return 0, "utf-8", None
+    if tried is None:
+        return 0, "utf-8", "utf-8"
+    return size, *next(((name, codec) for name, codec, decoder in tried if _decodes(decoder, b"", True)), ("undecodable", None))
+
+
+def _candidates(start: bytes) -> list[tuple[str, str]]:
+    """Encodings, by name and codec, that a source with these first bytes can have."""
+    if start.startswith(UTF8_BOM):
+        return [("utf-8-bom", "utf-8-sig")]
+    return [("utf-8", "utf-8")] + [("utf-16", "utf-16")] * (start[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+
+
+def _decodes(decoder, piece: bytes, final: bool = False) -> bool:
+    try:
+        decoder.decode(piece, final)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+@contextlib.contextmanager
+def text_lines(open_source, codec: str | None):
+    """The (line_no, line) pairs of a source's non-blank lines, decoded as they are read; none without a codec."""
+    if codec is None:
+        yield iter(())
+        return
+    with io.TextIOWrapper(open_source(), encoding=codec) as text:
+        yield nonblank_lines(text)
 
 
 def decode(data: bytes) -> tuple[str, str | None]:
@@ -162,20 +217,19 @@ def decode(data: bytes) -> tuple[str, str | None]:
     return "undecodable", None
 
 
-def header_and_lines(text: str):
-    """Line 1, which is the header even if it is blank, and the non-blank lines after it."""
-    lines = nonblank_lines(text)
+def header_and_lines(lines):
+    """Line 1, which is the header even if it is blank, and the non-blank lines after it; null if all are blank."""
     first = next(lines, None)
     if first is None or first[0] == 1:
         return (None if first is None else first[1]), lines
     return "", itertools.chain([first], lines)
 
 
-def nonblank_lines(text: str):
+def nonblank_lines(text):
     """Yield (line_no, line) for non-blank lines; line numbers count every line from 1."""
-    for i, line in enumerate(LINE_END.split(text), start=1):
+    for i, line in enumerate(text, start=1):
         if line.strip(WHITESPACE):
-            yield i, line
+            yield i, line.removesuffix("\n")
 
 
 def split_fields(line: str) -> list[str]:
@@ -200,17 +254,19 @@ def sources_of(batches):
     for pdf in batches:
         out = []
         for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            for member, name, data in iter_sources(path, content or b""):
+            for member, name, source in iter_sources(path, content or b""):
                 where = member if member is not None else path
                 csv_ok = is_csv_source(where)
-                header, n_lines, enc = None, None, None
-                if name.lower().endswith(".csv") and not name.startswith("."):
-                    enc, text = decode(data)
-                    if text is not None:
-                        first, lines = header_and_lines(text)
+                header, n_lines = None, None
+                size, enc, codec = size_and_encoding(source)
+                if not name.lower().endswith(".csv") or name.startswith("."):
+                    enc = None
+                elif enc != "undecodable":
+                    with text_lines(source, codec) as found:
+                        first, lines = header_and_lines(found)
                         header = split_fields(first or "")
                         n_lines = sum(1 for _ in lines)
-                out.append((file_id, member, name, len(data), csv_ok, enc, header, n_lines))
+                out.append((file_id, member, name, size, csv_ok, enc, header, n_lines))
         yield _source_frame(out)
 
 
@@ -220,17 +276,16 @@ def lines_of(batches):
     for pdf in batches:
         out = []
         for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            for member, name, data in iter_sources(path, content or b""):
+            for member, name, source in iter_sources(path, content or b""):
                 if not is_csv_source(member if member is not None else path):
                     continue
-                enc, text = decode(data)
-                if text is None:
-                    continue
-                for line_no, line in nonblank_lines(text):
-                    out.append((file_id, member, name, len(data), True, enc, line_no, line))
-                    if len(out) >= 50000:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
+                size, enc, codec = size_and_encoding(source)
+                with text_lines(source, codec) as lines:
+                    for line_no, line in lines:
+                        out.append((file_id, member, name, size, True, enc, line_no, line))
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=cols)
+                            out = []
         yield pd.DataFrame(out, columns=cols)
 
 
@@ -240,34 +295,33 @@ def rows_of(batches):
     for pdf in batches:
         out = []
         for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            for member, name, data in iter_sources(path, content or b""):
+            for member, name, source in iter_sources(path, content or b""):
                 if not is_csv_source(member if member is not None else path):
                     continue
-                enc, text = decode(data)
-                if text is None:
-                    continue
-                first, lines = header_and_lines(text)
-                if first is None:
-                    continue
-                header = [clean_name(h) for h in split_fields(first)]
-                index = {}
-                for i, h in enumerate(header):
-                    index.setdefault(h, i)
-                has_req = all(h in index for h in REQUIRED)
-                has_ewma = all(h in index for h in EWMA_REQUIRED)
-                has_date = "date" in index
-                positions = [index.get(h) for h, _ in TARGETS]
-                for line_no, line in lines:
-                    fields = split_fields(line)
-                    cells = []
-                    for p in positions:
-                        v = fields[p] if p is not None and p < len(fields) else None
-                        cells.append(v if v != "" else None)
-                    out.append(
-                        (file_id, member, name, len(data), enc, has_req, has_ewma, has_date,
-                         len(header), line_no, len(fields), *cells)
-                    )
-                    if len(out) >= 50000:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
+                size, enc, codec = size_and_encoding(source)
+                with text_lines(source, codec) as found:
+                    first, lines = header_and_lines(found)
+                    if first is None:
+                        continue
+                    header = [clean_name(h) for h in split_fields(first)]
+                    index = {}
+                    for i, h in enumerate(header):
+                        index.setdefault(h, i)
+                    has_req = all(h in index for h in REQUIRED)
+                    has_ewma = all(h in index for h in EWMA_REQUIRED)
+                    has_date = "date" in index
+                    positions = [index.get(h) for h, _ in TARGETS]
+                    for line_no, line in lines:
+                        fields = split_fields(line)
+                        cells = []
+                        for p in positions:
+                            v = fields[p] if p is not None and p < len(fields) else None
+                            cells.append(v if v != "" else None)
+                        out.append(
+                            (file_id, member, name, size, enc, has_req, has_ewma, has_date,
+                             len(header), line_no, len(fields), *cells)
+                        )
+                        if len(out) >= BATCH_ROWS:
+                            yield pd.DataFrame(out, columns=cols)
+                            out = []
         yield pd.DataFrame(out, columns=cols)
