@@ -522,6 +522,35 @@ def flag_surface_available(spark: SparkSession, tables_dir: str, curve: str = DE
 # ---------------------------------------------------------------- the full analysis run
 
 
+def surfaces_and_series(cells: DataFrame, report: DataFrame) -> DataFrame:
+    """Surface cells and series rows in one table, told apart by ``output``; the columns of the other kind are null."""
+    surf = cells.select(
+        F.lit("surface").alias("output"),
+        "basis",
+        "period_kind",
+        "period",
+        "date",
+        "moneyness",
+        F.lit(None).cast("string").alias("series"),
+        "vol",
+        F.lit(None).cast("double").alias("rolling_mean"),
+        F.lit(None).cast("double").alias("daily_change"),
+    )
+    ser = report.select(
+        F.lit("series").alias("output"),
+        "basis",
+        F.lit(None).cast("string").alias("period_kind"),
+        F.lit(None).cast("string").alias("period"),
+        "date",
+        F.lit(None).cast("double").alias("moneyness"),
+        "series",
+        "vol",
+        "rolling_mean",
+        "daily_change",
+    )
+    return surf.unionByName(ser)
+
+
 def full_analysis_run(
     spark: SparkSession,
     tables_dir: str,
@@ -565,31 +594,7 @@ def full_analysis_run(
         K.write_extract(ewma_x.drop("has_contract_month"), f"{out}/ewma_extract", covered)
         K.write_surface_tables(cells, f"{out}/surfaces", lambda values: values[0] == curve)
         K.write_series_report(report, f"{out}/series", window)
-    surf = cells.select(
-        F.lit("surface").alias("output"),
-        "basis",
-        "period_kind",
-        "period",
-        "date",
-        "moneyness",
-        F.lit(None).cast("string").alias("series"),
-        "vol",
-        F.lit(None).cast("double").alias("rolling_mean"),
-        F.lit(None).cast("double").alias("daily_change"),
-    )
-    ser = report.select(
-        F.lit("series").alias("output"),
-        "basis",
-        F.lit(None).cast("string").alias("period_kind"),
-        F.lit(None).cast("string").alias("period"),
-        "date",
-        F.lit(None).cast("double").alias("moneyness"),
-        "series",
-        "vol",
-        "rolling_mean",
-        "daily_change",
-    )
-    return surf.unionByName(ser)
+    return surfaces_and_series(cells, report)
 
 
 def export_results(

@@ -7,19 +7,23 @@ good rows to a quote table, adding no file twice on a rerun.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
-from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
+from volforge.functions.ladder import DEFAULT_STRIKES, DEFAULT_WINDOW, EWMA_SIDE, HIST_TYPE
 from volforge.operators import surface as V
 from volforge.operators.clean import surface_quotes
 from volforge.operators.ledger import CELL, file_cells, refresh_surfaces
 from volforge.operators.merge import create_archive, last_digests, merge_by_file, merge_files, merge_into_table, remove_files
 from volforge.operators.quality import quality_counts
-from volforge.plans.archive import DEFAULT_CURVE
+from volforge.operators.series import ewma_cells, series_report
+from volforge.plans.archive import DEFAULT_CURVE, surfaces_and_series
 from volforge.session import read_if_written, stored_once, work_dir
 from volforge.sinks.snapshots import ResultTables, everything
+from volforge.sinks.tables import write_extract, write_series_report, write_surface_tables
 from volforge.sources import landing as L
 from volforge.sources.archive import file_facts, read_files, read_quotes
 
@@ -108,6 +112,16 @@ def ingest_folder(spark: SparkSession, folder: str, out: str | None = None, year
     return rows.withColumnRenamed("file_id", "path")
 
 
+def skipped_sources(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The sources of a drop that are not usable, with the reason, and the archives that hold none that can be read."""
+    skipped = manifest.where(F.col("status") != "ok")
+    lost = landing.where(F.lower("path").endswith(".zip")).join(manifest, "file_id", "left_anti").select(
+        "file_id", F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("status"),
+        F.array().cast("array<string>").alias("missing"),
+    )
+    return skipped.unionByName(lost)
+
+
 def ingest_drop(spark: SparkSession, landing: DataFrame, out: str, rows: DataFrame | None = None) -> None:
     """Append to the manifest, the quarantine and the quote table what they lack of the drop's files.
 
@@ -116,13 +130,8 @@ def ingest_drop(spark: SparkSession, landing: DataFrame, out: str, rows: DataFra
     readable member is quarantined as ``unreadable_archive``.
     """
     manifest = L.file_status(L.landing_sources(landing))
-    skipped = manifest.where(F.col("status") != "ok")
-    lost = landing.where(F.lower("path").endswith(".zip")).join(manifest, "file_id", "left_anti").select(
-        "file_id", F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("status"),
-        F.array().cast("array<string>").alias("missing"),
-    )
     # One row per skipped source with its reason; plain files keep their bytes.
-    quarantine = skipped.unionByName(lost).join(landing.select("file_id", "path", "content"), "file_id").select(
+    quarantine = skipped_sources(landing, manifest).join(landing.select("file_id", "path", "content"), "file_id").select(
         "file_id", "member", "path", "status", "missing",
         F.when(F.col("member").isNull(), F.col("content")).alias("content"),
     )
@@ -164,11 +173,8 @@ def landing_surfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select("basis", "period", "date", "moneyness", "vol", "quotes")
 
 
-def landing_ewma_extract(
-    spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE, year="2025"
-) -> DataFrame:
-    """One curve's HIST/EWMA rows straight from drops and ZIP members, dated by file name."""
-    rows = L.landing_rows(L.read_landing(spark, tables_dir))
+def _ewma_lines(rows: DataFrame, year: str | int) -> DataFrame:
+    """HIST/EWMA rows of decoded sources whose name holds a date of the year, dated by it."""
     hit, day = C.year_date_in_name("name", year)
     keep = (
         C.is_csv_name("name")
@@ -187,13 +193,65 @@ def landing_ewma_extract(
         "mid",
         "curve_date",
         day.alias("date"),
+        "contract_month",
+        "has_contract_month",
     )
-    df = df.where(
-        (F.upper("basis") == curve.upper()) & (F.col("type") == HIST_TYPE) & (F.col("call_put") == EWMA_SIDE)
-    )
+    df = df.where((F.col("type") == HIST_TYPE) & (F.col("call_put") == EWMA_SIDE))
     return df.select("*", C.year_text("date").alias("year"), C.month_text("date").alias("month"))
 
 
+def landing_ewma_extract(
+    spark: SparkSession, tables_dir: str, curve: str = DEFAULT_CURVE, year="2025"
+) -> DataFrame:
+    """One curve's HIST/EWMA rows straight from drops and ZIP members, dated by file name."""
+    rows = _ewma_lines(L.landing_rows(L.read_landing(spark, tables_dir)), year)
+    return rows.where(F.upper("basis") == curve.upper()).drop("contract_month", "has_contract_month")
+
+
+def landing_full_run(
+    spark: SparkSession,
+    tables_dir: str,
+    year="2025",
+    month=None,
+    start: str | None = "2025-03-03",
+    end: str | None = "2025-11-28",
+    strikes: Sequence[str] = DEFAULT_STRIKES,
+    window: int = DEFAULT_WINDOW,
+    out: str | None = None,
+) -> DataFrame:
+    """Surfaces and EWMA series of every curve straight from newly dropped files, for one year, month or date range.
+
+    Each file is decoded once for both. Quotes outside the period drop before any averaging. The folder ``out`` gets both
+    extracts, the surfaces, the series report and the list ``skipped`` of unusable files with their reason; without
+    ``out`` a work folder is used. Surfaces are dated by Curve_Date and keep the case of names, series are dated by file
+    name and pool it.
+    """
+    out = out or work_dir(spark, "landing-run")
+    landing = L.read_landing(spark, tables_dir)
+    skipped_sources(landing, L.file_status(L.landing_sources(landing))).write.mode("overwrite").parquet(f"{out}/skipped")
+    asked = C.norm_key("type").isin(HIST_TYPE, *(s.strip().upper() for s in strikes)) & (C.utrim("basis") != "")
+    lines = stored_once(L.landing_rows(landing).where(asked), "decoded-drop")
+
+    within = C.year_text("date") == str(year) if start is None or end is None else F.col("date").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    if month is not None:
+        within &= C.month_text("date") == f"{int(month):02d}"
+    quotes = L.usable_rows(lines).select(
+        "file_id", "member", C.utrim("basis").alias("basis"), C.norm_key("type").alias("type"), "call_put", "mid", "contract_month",
+        C.computed_once(date=C.parse_date("curve_date")),
+    )
+    quotes = quotes.where(within & (F.col("type") != HIST_TYPE)).select("*", C.year_text("date").alias("year"), C.month_text("date").alias("month"))
+    strike_rows = write_extract(quotes, f"{out}/strike_extract", everything)
+    ewma_rows = write_extract(_ewma_lines(lines, year).where(within), f"{out}/ewma_extract", everything)
+
+    placed = strike_rows.select("basis", "date", C.strike_to_moneyness("type").alias("moneyness"), C.parse_mid("mid").alias("mid"))
+    cells = stored_once(V.surface_cells(V.surface_rows(placed)), "surface-cells")
+    write_surface_tables(cells, f"{out}/surfaces")
+    known = ewma_rows.withColumn("mid", C.parse_mid("mid")).where("mid IS NOT NULL").withColumn("basis", F.upper("basis"))
+    report = stored_once(series_report(ewma_cells(known), window=window), "series-report")
+    write_series_report(report, f"{out}/series", window)
+    return surfaces_and_series(cells, report)
+
+
 def merge_landing_into_archive(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Upsert ingested drops into the archive by file id: a file's rows are replaced whole.
 

@@ -67,7 +67,7 @@ LINE_SCHEMA = (
 )
 ROW_SCHEMA = (
     "file_id long, member string, name string, nbytes long, encoding string, "
-    "has_required boolean, has_ewma_required boolean, has_date boolean, header_len int, "
+    "has_required boolean, has_ewma_required boolean, has_date boolean, has_contract_month boolean, header_len int, "
     "line_no int, fields int, "
     + ", ".join(f"{col} string" for _, col in TARGETS)
 )
@@ -319,7 +319,7 @@ def rows_of(batches):
                             cells.append(v if v != "" else None)
                         out.append(
                             (file_id, member, name, size, enc, has_req, has_ewma, has_date,
-                             len(header), line_no, len(fields), *cells)
+                             "Contract_Month" in index, len(header), line_no, len(fields), *cells)
                         )
                         if len(out) >= BATCH_ROWS:
                             yield pd.DataFrame(out, columns=cols)
