@@ -166,3 +166,18 @@ def test_union_by_name_and_contract_labels(spark):
     assert [tuple(r) for r in df.select(C.contract_label("t"), C.contract_label("d", is_date=True)).collect()] == [
         ("Mar-25", "2025-03"), ("Unknown", "Unknown")
     ]
+
+
+@pytest.mark.parametrize("job", [streams.daily_series_stream])
+def test_waiting_files_are_one_batch_and_late_ones_update_it(spark, scratch, job):
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/quote_files.parquet").write.parquet(f"{scratch}/quote_files.parquet")
+    early, late = spark.read.parquet(f"{source}/vol_quotes.parquet").randomSplit([0.8, 0.2], seed=1)
+    early.repartition(5).write.parquet(f"{scratch}/vol_quotes.parquet")
+    batches = lambda: {r["batch_id"] for r in spark.read.parquet(f"{scratch}/out/updates").select("batch_id").distinct().collect()}
+    job(spark, scratch, out=f"{scratch}/out")
+    assert batches() == {0}
+    late.repartition(3).write.mode("append").parquet(f"{scratch}/vol_quotes.parquet")
+    found, whole = ({str(r[:-2]): (r["vol"], r["quotes"]) for r in df.collect()} for df in (job(spark, scratch, out=f"{scratch}/out"), job(spark, source)))
+    assert found.keys() == whole.keys() and all(found[k] == pytest.approx(whole[k]) for k in whole)
+    assert batches() == {0, 1}

@@ -28,9 +28,12 @@ from volforge.session import read_if_written, work_dir
 from volforge.sources import landing as L
 from volforge.sources.archive import file_facts, read_files
 
+#: Bytes of Parquet files that one batch takes, about. Each batch visits the whole state store, however little it brings.
+BATCH_BYTES = 1 << 30
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in modification-time order.
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` in modification-time order, about ``BATCH_BYTES`` or so many files at a time.
 
     The table may be one file or a folder of files; a glob path covers both,
     and new files dropped into the folder are picked up by later runs.
@@ -38,7 +41,8 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(pattern)
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -83,13 +87,10 @@ def daily_series_stream(spark: SparkSession, tables_dir: str, out: str | None =
     """Daily mean EWMA vol per case-folded curve, kept current as quote rows stream in."""
     out = out or work_dir(spark, "daily_series_stream")
     facts = file_facts(read_files(spark, tables_dir))
-    clean = clean_quotes(read_stream(spark, tables_dir, "vol_quotes"), facts)
-    ewma = clean.where(
-        (F.col("type") == HIST_TYPE)
-        & (F.col("call_put") == EWMA_SIDE)
-        & F.col("mid").isNotNull()
-        & F.col("date").isNotNull()
-    )
+    quotes = read_stream(spark, tables_dir, "vol_quotes")
+    # Few lines are of this kind, so they are picked before their values are parsed.
+    quotes = quotes.where((C.norm_key("type") == HIST_TYPE) & (C.norm_key("call_put") == EWMA_SIDE))
+    ewma = clean_quotes(quotes, facts).where(F.col("mid").isNotNull() & F.col("date").isNotNull())
     agg = ewma.groupBy(F.upper("basis").alias("basis"), "date").agg(
         F.sum("mid").alias("s"), F.count("*").alias("quotes")
     )
@@ -129,7 +130,8 @@ def ingest_landing_stream(spark: SparkSession, tables_dir: str, out: str | None
     than one batch keeps only the rows of its first batch.
     """
     out = out or work_dir(spark, "ingest_landing_stream")
-    landing = read_stream(spark, tables_dir, "landing_files")
+    # A batch per table file tells apart deliveries of the same file id.
+    landing = read_stream(spark, tables_dir, "landing_files", files_per_batch=1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
