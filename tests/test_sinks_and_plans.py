@@ -168,7 +168,7 @@ def test_union_by_name_and_contract_labels(spark):
     ]
 
 
-@pytest.mark.parametrize("job", [streams.daily_series_stream])
+@pytest.mark.parametrize("job", [streams.daily_series_stream, streams.surface_cells_stream])
 def test_waiting_files_are_one_batch_and_late_ones_update_it(spark, scratch, job):
     source = data_dir("sf0.001")
     spark.read.parquet(f"{source}/quote_files.parquet").write.parquet(f"{scratch}/quote_files.parquet")

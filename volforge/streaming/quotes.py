@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from volforge.functions import columns as C
 from volforge.functions.ladder import EWMA_SIDE, HIST_TYPE
-from volforge.operators.clean import clean_quotes
+from volforge.operators.clean import clean_quotes, surface_quotes
 from volforge.session import read_if_written, work_dir
 from volforge.sources import landing as L
 from volforge.sources.archive import file_facts, read_files
@@ -105,12 +105,7 @@ def surface_cells_stream(spark: SparkSession, tables_dir: str, out: str | None =
     """Monthly surface cells of every curve, kept current as quote rows stream in."""
     out = out or work_dir(spark, "surface_cells_stream")
     facts = file_facts(read_files(spark, tables_dir))
-    quotes = read_stream(spark, tables_dir, "vol_quotes")
-    csv_files = facts.where("csv").select("file_id")
-    clean = clean_quotes(quotes.join(csv_files, "file_id"), facts)
-    rows = clean.where(
-        F.col("date").isNotNull() & F.col("moneyness").isNotNull() & F.col("mid").isNotNull()
-    )
+    rows = surface_quotes(read_stream(spark, tables_dir, "vol_quotes"), facts)
     agg = rows.groupBy("basis", C.year_month_text("date").alias("period"), "date", "moneyness").agg(
         F.sum("mid").alias("s"), F.count("*").alias("quotes")
     )
