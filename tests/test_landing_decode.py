@@ -5,6 +5,7 @@ import re
 import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -67,3 +68,13 @@ def test_a_damaged_member_counts_as_empty():
     size, encoding, codec = D.size_and_encoding(source)
     with D.text_lines(source, codec) as lines:
         assert (member, size, encoding, list(lines)) == ("quotes.csv", 0, "utf-8", [])
+
+
+def test_many_files_are_decoded_in_little_memory():
+    content = b"Basis,Type,Call/Put,Mid,Curve_Date\n" + b"CENTRAL HUB,ATM,CALL,0.5,2024-03-05\n" * 3_000
+    files = pa.RecordBatch.from_pydict({"file_id": list(range(60)), "path": ["quotes.csv"] * 60, "content": [content] * 60})
+    tracemalloc.start()
+    sizes = [rows.num_rows for rows in D.decoded([files], D.rows_of, D.ROW_SCHEMA)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sizes) == 180_000 and peak < 12_000_000, peak
