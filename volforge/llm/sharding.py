@@ -64,7 +64,8 @@ def write_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id: str =
     before = F.sum("n").over(Window.partitionBy("shard").orderBy(bucket_name)) - F.col("n")
     start = unused("_before", docs)
     starts = sizes.select("shard", bucket_name, before.alias(start))
-    return written.join(starts, ["shard", bucket_name]).select(*kept, "shard", (F.col(start) + F.col(place_name)).alias("slot"))
+    # One row per bucket: small enough to broadcast, so the texts are not shuffled once more.
+    return written.join(F.broadcast(starts), ["shard", bucket_name]).select(*kept, "shard", (F.col(start) + F.col(place_name)).alias("slot"))
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
