@@ -10,6 +10,7 @@ import pytest
 from volforge.operators.merge import read_archive
 from volforge.sinks.snapshots import ResultTables
 from volforge.plans import landing as P
+from volforge.sources import landing as L
 from volforge.streaming import quotes as streams
 
 HEADER = ["Basis", "Type", "Call/Put", "Mid", "Curve_Date", "Contract_Month"]
@@ -226,3 +227,21 @@ def test_refresh_merges_the_drop_and_updates_its_months_only(spark, scratch):
         assert sorted((r.period, round(r.vol, 9), r.quotes) for r in stored) == [w[:3] for w in want]
         merged = read_archive(spark, f"{out}/archive").collect()
         assert sorted((r.file_id, r.mid) for r in merged) == [(1, "0.2"), (1, "0.3"), (2, "0.5"), (3, "0.8")]
+
+
+def test_the_csv_files_of_a_folder_are_read_once(spark, scratch, monkeypatch, capsys):
+    # A made-up file whose header stands in it three times: the second and third are data.
+    with open(f"{scratch}/quotes.csv", "w") as file:
+        file.write("Basis,Type,Curve_Date\nCENTRAL HUB,ATM,2025-01-03\n" + 2 * "Basis,Type,Curve_Date\n")
+    plans, store = [], L.stored_once
+
+    def stored(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return store(df, name)
+
+    monkeypatch.setattr(L, "stored_once", stored)
+    rows = P.ingest_folder(spark, scratch).collect()
+    assert sorted(r["basis"] for r in rows) == ["Basis", "Basis", "CENTRAL HUB"]
+    assert "".join(plans).count("FileScan text") == 1
