@@ -83,3 +83,14 @@ def test_file_name_date(spark):
         (None, None),
         ("20240105", dt.datetime(2024, 1, 5)),
     ]
+
+
+def test_trim_removes_each_kind_of_white_space_and_nothing_else(spark):
+    for c in C.WHITESPACE_CHARS:
+        assert values(spark, C.utrim, [f"{c}a b{c}", f"a{c}", f"{c}~", c]) == ["a b", "a", "~", ""]
+    assert values(spark, C.utrim, ["!", "~x", "é", "\x7f", "\u200b", "", None]) == ["!", "~x", "é", "\x7f", "\u200b", "", None]
+
+
+def test_a_second_of_sixty_is_the_next_minute(spark):
+    found = values(spark, C.parse_date, ["2024-03-05 23:59:60", "2024-03-05 23:59:61", "2024-03-05 24:00:00"])
+    assert found == [dt.datetime(2024, 3, 6), None, None]

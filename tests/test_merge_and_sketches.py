@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from volforge.operators.merge import merge_by_file, merge_into_table, read_archive
+from volforge.operators.merge import file_digests, merge_by_file, merge_into_table, read_archive
 from volforge.plans import landing as P
 from volforge.plans import reports as R
 from volforge.sources.archive import read_quotes
@@ -99,3 +99,10 @@ def test_approximate_cardinality_is_within_five_percent(spark, scale):
         assert g.quotes == e.quotes
         assert abs(g.days - e.days) <= 0.05 * e.days
         assert abs(g.contract_months - e.months) <= 0.05 * e.months
+
+
+def test_digests_are_exact_sums_of_line_hashes(spark):
+    lines = spark.range(3000).selectExpr("id % 3 AS file_id", "CAST(id AS string) AS mid", "IF(id % 7 = 0, NULL, 'x') AS comment").cache()
+    hashes = lines.select("file_id", *[F.xxhash64(F.lit(k), "mid", F.isnull("mid"), "comment", F.isnull("comment")).alias(f"h{k}") for k in (1, 2)]).collect()
+    expected = {i: (1000, *(sum(r[f"h{k}"] for r in hashes if r["file_id"] == i) for k in (1, 2))) for i in range(3)}
+    assert {r["file_id"]: (r["lines"], int(r["low"]), int(r["high"])) for r in file_digests(lines).collect()} == expected

@@ -23,8 +23,9 @@ FILE_CELLS = "file_id long, basis string, period string, date timestamp_ntz, mon
 
 def file_cells(rows: DataFrame) -> DataFrame:
     """Sum and number of the mids of each file and cell, sorted by month so that a month is found without reading the rest."""
-    cells = rows.groupBy("file_id", "basis", C.year_month_text("date").alias("period"), "date", "moneyness")
-    return cells.agg(F.sum("mid").alias("total"), F.count("*").alias("quotes")).sortWithinPartitions("period")
+    cells = rows.groupBy("file_id", "basis", "date", "moneyness").agg(F.sum("mid").alias("total"), F.count("*").alias("quotes"))
+    # The month is read once per cell, not per quote; rows in order of their date are in order of their month.
+    return cells.sortWithinPartitions("date").select("file_id", "basis", C.year_month_text("date").alias("period"), "date", "moneyness", "total", "quotes")
 
 
 def archive_cells(spark: SparkSession, archive: str) -> DataFrame:

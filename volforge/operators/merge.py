@@ -28,9 +28,15 @@ DIGEST = ["lines", "low", "high"]
 
 
 def file_digests(quotes: DataFrame) -> DataFrame:
-    """Per file its number of ``lines`` and two sums of line hashes, whatever the order of its lines."""
+    """Per file its number of ``lines`` and two sums of line hashes, whatever the order of its lines.
+
+    The upper and lower halves of the hashes are summed as whole numbers, which is faster than decimals and exact for
+    files of up to two billion lines.
+    """
     cells = [x for c in quotes.columns if c != "file_id" for x in (F.col(c), F.col(c).isNull())]
-    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), *cells).cast("decimal(20,0)"))
+    digest = lambda salt: F.xxhash64(F.lit(salt), *cells)
+    upper = lambda salt: F.sum(F.shiftright(digest(salt), 32)).cast("decimal(19,0)") * F.lit(2**32).cast("decimal(10,0)")
+    total = lambda salt: (upper(salt) + F.sum(digest(salt).bitwiseAND(F.lit(2**32 - 1)))).cast("decimal(30,0)")
     return quotes.groupBy("file_id").agg(F.count("*").alias("lines"), total(1).alias("low"), total(2).alias("high"))
 
 
